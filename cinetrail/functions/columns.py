@@ -19,7 +19,7 @@ def col_of(c) -> Column:
 
 def epoch_to_utc(seconds) -> Column:
     """Epoch seconds as a zoneless UTC timestamp, whatever the session zone."""
-    return F.timestampadd("SECOND", col_of(seconds), F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("SECOND", col_of(seconds), F.expr(_EPOCH_NTZ))
 
 
 def release_year_int(year) -> Column:

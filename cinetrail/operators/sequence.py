@@ -101,3 +101,49 @@ def sequence_scores(seeds: DataFrame, probabilities: DataFrame) -> DataFrame:
     return (seeds.join(probabilities, "i")
             .groupBy("user_id", F.col("j").alias("candidate_movie_id"))
             .agg(F.sum("p_ij").alias("score")))
+
+
+# DuckDB statements over the raw tables stating what the sequential pieces
+# return; the tests compare the jobs with them.
+HISTORY_CTE = """
+hist AS (
+  SELECT userId AS user_id, movieId AS movie_id, rating, "timestamp" AS ts,
+         row_number() OVER (PARTITION BY userId
+                            ORDER BY "timestamp", movieId NULLS LAST, rating NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY userId) AS n
+  FROM ratings),
+pairs AS (
+  SELECT a.user_id, a.movie_id AS i, b.movie_id AS j, a.ts AS i_ts, b.ts AS j_ts,
+         a.rn AS rn_i, b.rn AS rn_j
+  FROM hist a JOIN hist b ON a.user_id = b.user_id AND b.rn = a.rn + 1),
+counts AS (SELECT i, j, count(*) AS co_cnt FROM pairs GROUP BY i, j),
+probs AS (
+  SELECT i, j, co_cnt::DOUBLE / sum(co_cnt) OVER (PARTITION BY i) AS p_ij
+  FROM counts WHERE i IS NOT NULL),
+seeds AS (SELECT user_id, movie_id AS i, n - rn + 1 AS rpos FROM hist WHERE rn > n - 2)
+"""
+
+INTERACTION_SEQUENCE_SQL = "WITH " + HISTORY_CTE + """
+SELECT user_id, movie_id, make_timestamp(ts * 1000000) AS rated_at, rating, rn::BIGINT AS rn FROM hist
+"""
+
+CONSECUTIVE_PAIRS_SQL = "WITH " + HISTORY_CTE + """
+SELECT user_id, i, j, make_timestamp(i_ts * 1000000) AS i_time, make_timestamp(j_ts * 1000000) AS j_time,
+       rn_i::BIGINT AS rn_i, rn_j::BIGINT AS rn_j
+FROM pairs
+"""
+
+TRANSITION_COUNTS_SQL = "WITH " + HISTORY_CTE + "SELECT i, j, co_cnt::BIGINT AS co_cnt FROM counts"
+
+OUT_DEGREE_SQL = "WITH " + HISTORY_CTE + """
+SELECT i AS movie_id, sum(co_cnt)::BIGINT AS out_cnt FROM counts GROUP BY i
+"""
+
+TRANSITION_PROBABILITIES_SQL = "WITH " + HISTORY_CTE + "SELECT i, j, p_ij FROM probs"
+
+RECENT_SEEDS_SQL = "WITH " + HISTORY_CTE + "SELECT user_id, i, rpos::BIGINT AS rpos FROM seeds"
+
+SEQUENCE_SCORES_SQL = "WITH " + HISTORY_CTE + """
+SELECT s.user_id, p.j AS candidate_movie_id, sum(p.p_ij) AS score
+FROM seeds s JOIN probs p ON p.i = s.i GROUP BY s.user_id, p.j
+"""

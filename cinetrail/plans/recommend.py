@@ -8,12 +8,13 @@ share strong content tags with movies the user liked.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cinetrail.operators import sequence
+from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import positioned_keys, rating_events, weighted_pairs
 from cinetrail.operators.ranking import exclude_seen, order_by_user_rank, top_k_per_user, with_movie_details
 from cinetrail.operators.sequence import seeds_from_keys, sequence_scores, transition_probabilities
-from cinetrail.operators import tags as tag_ops
-from pyspark.sql import functions as F
 
 
 def transition_model(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
@@ -69,34 +70,9 @@ def tag_recommendations(ratings: DataFrame, genome_scores: DataFrame, movies: Da
     return order_by_user_rank(with_movie_details(ranked, movies))
 
 
-# DuckDB statement over the raw tables (registered as views by name) stating
-# what next_movie_recommendations returns; the tests compare the job with it.
-NEXT_MOVIE_RECOMMENDATIONS_SQL = """
-WITH hist AS (
-  SELECT userId AS user_id, movieId AS movie_id, rating, "timestamp" AS ts,
-         row_number() OVER (PARTITION BY userId
-                            ORDER BY "timestamp", movieId NULLS LAST, rating NULLS LAST) AS rn,
-         count(*) OVER (PARTITION BY userId) AS n
-  FROM ratings),
-pairs AS (
-  SELECT a.movie_id AS i, b.movie_id AS j
-  FROM hist a JOIN hist b ON a.user_id = b.user_id AND b.rn = a.rn + 1),
-counts AS (SELECT i, j, count(*) AS co_cnt FROM pairs GROUP BY i, j),
-probs AS (
-  SELECT i, j, co_cnt::DOUBLE / sum(co_cnt) OVER (PARTITION BY i) AS p_ij
-  FROM counts WHERE i IS NOT NULL),
-seeds AS (SELECT user_id, movie_id AS i FROM hist WHERE rn > n - 2),
-scores AS (
-  SELECT s.user_id, p.j AS candidate_movie_id, sum(p.p_ij) AS score
-  FROM seeds s JOIN probs p ON p.i = s.i GROUP BY s.user_id, p.j),
-unseen AS (
-  SELECT * FROM scores sc
-  WHERE NOT EXISTS (SELECT 1 FROM ratings r
-                    WHERE r.userId = sc.user_id AND r.movieId = sc.candidate_movie_id)),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY user_id
-                               ORDER BY score DESC, candidate_movie_id NULLS LAST) AS rank
-  FROM unseen),
+# DuckDB statements over the raw tables (registered as views by name) stating
+# what the recommenders return; the tests compare the jobs with them.
+CATALOG_CTE = """
 cat AS (
   SELECT movie_id, title,
          CASE WHEN regexp_matches(regexp_replace(trim(release_year), '\\.0$', ''), '^[+-]?[0-9]+$')
@@ -106,8 +82,33 @@ cat AS (
                                   release_year NULLS FIRST) AS pick
         FROM movies)
   WHERE pick = 1)
+"""
+
+RANK_TAIL = """
+unseen AS (
+  SELECT * FROM scored sc
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r
+                    WHERE r.userId = sc.user_id AND r.movieId = sc.candidate_movie_id)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id
+                               ORDER BY score DESC, candidate_movie_id NULLS LAST) AS rank
+  FROM unseen WHERE true QUALIFY rank <= 10),
+""" + CATALOG_CTE + """
 SELECT r.user_id, r.candidate_movie_id AS movie_id, c.title AS movie_title, c.release_year,
        r.score, r.rank::BIGINT AS rank
 FROM ranked r JOIN cat c ON c.movie_id = r.candidate_movie_id
-WHERE r.rank <= 10
 """
+
+NEXT_MOVIE_RECOMMENDATIONS_SQL = ("WITH " + sequence.HISTORY_CTE + """,
+scored AS (
+  SELECT s.user_id, p.j AS candidate_movie_id, sum(p.p_ij) AS score
+  FROM seeds s JOIN probs p ON p.i = s.i GROUP BY s.user_id, p.j),
+""" + RANK_TAIL)
+
+TAG_RECOMMENDATIONS_SQL = ("WITH " + tag_ops.tag_cte(1000) + """,
+scored AS (SELECT * FROM tscores),
+""" + RANK_TAIL)
+
+TAG_RECOMMENDATIONS_ALL_USERS_SQL = ("WITH " + tag_ops.tag_cte(None) + """,
+scored AS (SELECT * FROM tscores),
+""" + RANK_TAIL)
