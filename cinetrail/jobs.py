@@ -8,13 +8,20 @@ Jobs that write files put them below the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from cinetrail.functions.columns import strip_zero_fraction as strip_expr
+from cinetrail.functions.columns import strip_zero_fraction_naive as strip_naive_expr
+from cinetrail.operators import convert, integrity, ranking, reports, row_ids, sequence
 from cinetrail.operators import genres as genre_ops
-from cinetrail.operators import ranking, sequence
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
-from cinetrail.plans import recommend
-from cinetrail.sources.tables import read_raw
+from cinetrail.plans import load, recommend
+from cinetrail.session import scratch_path
+from cinetrail.sources import csv_io
+from cinetrail.sources.snapshot import materialize
+from cinetrail.sources.tables import read_all, read_raw
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +107,187 @@ def tag_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def tag_recommendations_all_users(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.tag_recommendations(_t(spark, folder, "ratings"), _t(spark, folder, "genome_scores"),
                                          _t(spark, folder, "movies"), max_user_id=None)
+
+
+# --- reports ----------------------------------------------------------------
+
+def _sequential_titled(spark, folder, stored=False):
+    recs = recommend.next_movie_recommendations(_t(spark, folder, "ratings"), _t(spark, folder, "movies"),
+                                                ordered=False)
+    return recs.checkpoint(eager=True) if stored else recs
+
+
+def _sequential_ranked(spark, folder):
+    return recommend.ranked_sequence_recommendations(_t(spark, folder, "ratings"))
+
+
+def _tag_titled(spark, folder, max_user_id=1000):
+    return recommend.tag_recommendations(_t(spark, folder, "ratings"), _t(spark, folder, "genome_scores"),
+                                         _t(spark, folder, "movies"), max_user_id=max_user_id, ordered=False)
+
+
+def result_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.result_summary(genre_probabilities(spark, folder))
+
+
+def label_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.label_recommendations(_sequential_ranked(spark, folder), _t(spark, folder, "movies"))
+
+
+def first_n_users(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.first_n_users(_sequential_titled(spark, folder), 50)
+
+
+def score_rank_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_rank_matrix(_sequential_titled(spark, folder), 50, 10)
+
+
+def user_top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.user_top_recommendations(label_recommendations(spark, folder))
+
+
+def rank1_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rank1_leaderboard(_sequential_titled(spark, folder), 10)
+
+
+def rank1_top_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rank1_top_labels(_sequential_titled(spark, folder), 1000, 50)
+
+
+def rank1_indicator_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rank1_indicator_matrix(_sequential_titled(spark, folder, stored=True), 1000, 50)
+
+
+def rank1_running_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rank1_running_counts(rank1_indicator_matrix(spark, folder))
+
+
+def rank1_running_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rank1_running_leaders(rank1_running_counts(spark, folder), 10)
+
+
+def genre_probability_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.genre_probability_matrix(genre_probabilities(spark, folder), 50)
+
+
+def top_genre_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_genre_per_user(genre_probabilities(spark, folder))
+
+
+def top_genre_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_genre_distribution(genre_probabilities(spark, folder))
+
+
+def score_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.score_by_release_year(_tag_titled(spark, folder))
+
+
+def release_year_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    rows = reports.score_by_release_year(_tag_titled(spark, folder)).checkpoint(eager=True)
+    return reports.release_year_histogram(rows, 20)
+
+
+def compare_recommenders(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.compare_recommenders(_sequential_titled(spark, folder), _tag_titled(spark, folder), 100)
+
+
+def compare_recommenders_all_users(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.compare_recommenders(_sequential_titled(spark, folder), _tag_titled(spark, folder, None),
+                                        None)
+
+
+# --- export and snapshots ---------------------------------------------------
+
+EXPORT_SCHEMA = StructType([StructField("user_id", LongType()), StructField("candidate_movie_id", LongType()),
+                            StructField("score", DoubleType()), StructField("rank", LongType())])
+
+
+def export_sequential_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ranked sequential list as CSV, then read the files back."""
+    path = scratch_path(spark, "sequential-export")
+    ranked = _sequential_ranked(spark, folder)
+    csv_io.export_csv(ranked, path, ["user_id", "candidate_movie_id", "score", "rank"],
+                      [F.col("user_id").asc_nulls_last(), F.col("rank").asc()])
+    return csv_io.read_table_csv(spark, path, EXPORT_SCHEMA)
+
+
+def materialize_transition_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the transition probabilities as a snapshot and read it back."""
+    model = recommend.transition_model(_t(spark, folder, "ratings"))
+    return materialize(model, scratch_path(spark, "transition-model"))
+
+
+# --- loading, conversion and audits ------------------------------------------
+
+def ratings_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return convert.ratings_from_raw(_t(spark, folder, "ratings"))
+
+
+def user_tags_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return convert.user_tags_from_raw(_t(spark, folder, "user_tags"))
+
+
+def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return row_ids.assign_row_ids(_t(spark, folder, "ratings"), "rating_id", row_ids.ratings_order())
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.table_row_counts(read_all(spark, folder))
+
+
+def null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.null_violations(read_all(spark, folder))
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.duplicate_keys(read_all(spark, folder))
+
+
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.orphan_rows(read_all(spark, folder))
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.domain_violations(read_all(spark, folder))
+
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete genome tags 1..10 with their genome scores; write the reduced tables."""
+    tables = {"genome_tags": _t(spark, folder, "genome_tags"), "genome_scores": _t(spark, folder, "genome_scores")}
+    doomed = spark.range(1, 11).select(F.col("id").alias("tag_id"))
+    reduced = integrity.cascade_delete(tables, "genome_tags", doomed)
+    out = scratch_path(spark, "cascade-delete")
+    rows = []
+    for name in ("genome_tags", "genome_scores"):
+        reduced[name].write.mode("overwrite").parquet(f"{out}/{name}")
+        left = spark.read.parquet(f"{out}/{name}").count()
+        rows.append((name, tables[name].count() - left, left))
+    return spark.createDataFrame(rows, "table_name string, n_removed bigint, n_left bigint")
+
+
+def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict load into a fresh folder; returns the counts whether or not it wrote."""
+    try:
+        return load.load_dataset(spark, folder, scratch_path(spark, "typed"))
+    except load.LoadRejected as rejected:
+        return rejected.counts
+
+
+def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return load.load_with_quarantine(spark, folder, scratch_path(spark, "quarantine-load"))
+
+
+def normalize_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.normalize_catalog(_t(spark, folder, "movies"))
+
+
+def strip_zero_fraction(spark: SparkSession, folder: str) -> DataFrame:
+    movies = _t(spark, folder, "movies")
+    return movies.select("movie_id", strip_expr("title").alias("title"),
+                         strip_expr("release_year").alias("release_year"))
+
+
+def strip_zero_fraction_naive(spark: SparkSession, folder: str) -> DataFrame:
+    movies = _t(spark, folder, "movies")
+    return movies.select("movie_id", strip_naive_expr("title").alias("title"),
+                         strip_naive_expr("release_year").alias("release_year"))

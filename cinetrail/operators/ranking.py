@@ -69,3 +69,22 @@ def with_movie_details(recs: DataFrame, movies: DataFrame, item: str = "candidat
 def order_by_user_rank(recs: DataFrame) -> DataFrame:
     """Present rows by user (null last), then rank."""
     return recs.orderBy(F.col("user_id").asc_nulls_last(), F.col("rank").asc())
+
+
+def normalize_catalog(movies: DataFrame) -> DataFrame:
+    """Bring a catalog to ``movie_id, title, release_year``.
+
+    Accepts ``movie_id`` or, failing that, ``movieId``; fails naming the
+    missing column otherwise. The year is kept as stored when present.
+    """
+    cols = set(movies.columns)
+    if "movie_id" in cols:
+        id_col = F.col("movie_id")
+    elif "movieId" in cols:
+        id_col = F.col("movieId")
+    else:
+        raise ValueError("catalog has neither movie_id nor movieId")
+    if "title" not in cols:
+        raise ValueError("catalog has no title column")
+    year = F.col("release_year") if "release_year" in cols else F.lit(None).cast("string")
+    return movies.select(id_col.alias("movie_id"), F.col("title"), year.alias("release_year"))

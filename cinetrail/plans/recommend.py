@@ -41,10 +41,15 @@ def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int
 
 
 def next_movie_recommendations(ratings: DataFrame, movies: DataFrame, n_seeds: int = 2, k: int = 10,
-                               probabilities: DataFrame | None = None, chunk_days: int = 1) -> DataFrame:
-    """Each user's top-k unseen next movies with titles, by user then rank."""
+                               probabilities: DataFrame | None = None, chunk_days: int = 1,
+                               ordered: bool = True) -> DataFrame:
+    """Each user's top-k unseen next movies with titles, by user then rank.
+
+    ``ordered=False`` skips the final global sort for callers that aggregate.
+    """
     ranked = ranked_sequence_recommendations(ratings, n_seeds, k, probabilities, chunk_days)
-    return order_by_user_rank(with_movie_details(ranked, movies))
+    titled = with_movie_details(ranked, movies)
+    return order_by_user_rank(titled) if ordered else titled
 
 
 def ranked_tag_recommendations(ratings: DataFrame, genome_scores: DataFrame, k: int = 10,
@@ -61,13 +66,14 @@ def ranked_tag_recommendations(ratings: DataFrame, genome_scores: DataFrame, k:
 
 def tag_recommendations(ratings: DataFrame, genome_scores: DataFrame, movies: DataFrame, k: int = 10,
                         min_rating: float = 4.0, max_user_id: int | None = 1000,
-                        min_relevance: float = 0.8) -> DataFrame:
+                        min_relevance: float = 0.8, ordered: bool = True) -> DataFrame:
     """Top-k unseen movies sharing strong tags with liked movies, by user then rank.
 
     ``max_user_id=None`` lifts the user-id cap.
     """
     ranked = ranked_tag_recommendations(ratings, genome_scores, k, min_rating, max_user_id, min_relevance)
-    return order_by_user_rank(with_movie_details(ranked, movies))
+    titled = with_movie_details(ranked, movies)
+    return order_by_user_rank(titled) if ordered else titled
 
 
 # DuckDB statements over the raw tables (registered as views by name) stating
@@ -84,7 +90,7 @@ cat AS (
   WHERE pick = 1)
 """
 
-RANK_TAIL = """
+RANKED_CTE = """
 unseen AS (
   SELECT * FROM scored sc
   WHERE NOT EXISTS (SELECT 1 FROM ratings r
@@ -92,18 +98,27 @@ unseen AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY user_id
                                ORDER BY score DESC, candidate_movie_id NULLS LAST) AS rank
-  FROM unseen WHERE true QUALIFY rank <= 10),
-""" + CATALOG_CTE + """
+  FROM unseen WHERE true QUALIFY rank <= 10)
+"""
+
+RANK_TAIL = RANKED_CTE + "," + CATALOG_CTE + """
 SELECT r.user_id, r.candidate_movie_id AS movie_id, c.title AS movie_title, c.release_year,
        r.score, r.rank::BIGINT AS rank
 FROM ranked r JOIN cat c ON c.movie_id = r.candidate_movie_id
 """
 
-NEXT_MOVIE_RECOMMENDATIONS_SQL = ("WITH " + sequence.HISTORY_CTE + """,
+SEQUENCE_SCORED_CTE = """,
 scored AS (
   SELECT s.user_id, p.j AS candidate_movie_id, sum(p.p_ij) AS score
   FROM seeds s JOIN probs p ON p.i = s.i GROUP BY s.user_id, p.j),
-""" + RANK_TAIL)
+"""
+
+NEXT_MOVIE_RECOMMENDATIONS_SQL = "WITH " + sequence.HISTORY_CTE + SEQUENCE_SCORED_CTE + RANK_TAIL
+
+# The ranked sequential rows before the catalog join (the exported list).
+SEQUENTIAL_EXPORT_SQL = ("WITH " + sequence.HISTORY_CTE + SEQUENCE_SCORED_CTE + RANKED_CTE + """
+SELECT user_id, candidate_movie_id, score, rank::BIGINT AS rank FROM ranked
+""")
 
 TAG_RECOMMENDATIONS_SQL = ("WITH " + tag_ops.tag_cte(1000) + """,
 scored AS (SELECT * FROM tscores),
