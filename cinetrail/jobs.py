@@ -13,11 +13,12 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cinetrail.functions.columns import strip_zero_fraction as strip_expr
 from cinetrail.functions.columns import strip_zero_fraction_naive as strip_naive_expr
-from cinetrail.operators import convert, integrity, ranking, reports, row_ids, sequence
+from cinetrail.operators import approx, convert, factorization, graph, integrity, lateness, ranking, reports
+from cinetrail.operators import row_ids, sequence
 from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
-from cinetrail.plans import load, recommend
+from cinetrail.plans import evaluation, load, recommend
 from cinetrail.session import scratch_path
 from cinetrail.sources import csv_io
 from cinetrail.sources.snapshot import materialize
@@ -291,3 +292,38 @@ def strip_zero_fraction_naive(spark: SparkSession, folder: str) -> DataFrame:
     movies = _t(spark, folder, "movies")
     return movies.select("movie_id", strip_naive_expr("title").alias("title"),
                          strip_naive_expr("release_year").alias("release_year"))
+
+
+# --- graph measures, approximate statistics and other models ----------------
+
+def two_hop_transition_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.two_hop_transition_scores(_t(spark, folder, "ratings"))
+
+
+def transition_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.transition_pagerank(graph.transition_edges(_t(spark, folder, "ratings")))
+
+
+def item_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.item_graph_components(graph.transition_edges(_t(spark, folder, "ratings")))
+
+
+def approx_users_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_users_per_movie(_t(spark, folder, "ratings"))
+
+
+def approx_rating_median_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_rating_median_per_movie(_t(spark, folder, "ratings"))
+
+
+def als_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    return factorization.als_recommendations(_t(spark, folder, "ratings"), _t(spark, folder, "movies"))
+
+
+def recommender_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.recommender_holdout_evaluation(_t(spark, folder, "ratings"),
+                                                     _t(spark, folder, "genome_scores"), _t(spark, folder, "movies"))
+
+
+def late_rating_report(spark: SparkSession, folder: str) -> DataFrame:
+    return lateness.late_ratings(_t(spark, folder, "ratings"))
