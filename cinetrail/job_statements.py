@@ -209,3 +209,19 @@ SELECT 'genome_scores',
        count(*) FILTER (WHERE tag_id BETWEEN 1 AND 10)::BIGINT,
        count(*) FILTER (WHERE tag_id IS NULL OR tag_id NOT BETWEEN 1 AND 10)::BIGINT
 FROM genome_scores"""
+
+STREAMING_DAILY_RATING_COUNTS_SQL = """
+SELECT CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day, count(*)::BIGINT AS n_ratings,
+       count(DISTINCT userId)::BIGINT AS n_users
+FROM ratings GROUP BY 1"""
+
+RATINGS_STREAM_INGEST_SQL = """
+SELECT r.user_id, r.movie_id, r.rating, r.rated_at FROM (
+  SELECT userId AS user_id, movieId AS movie_id,
+         CASE WHEN abs(round(TRY_CAST(rating AS DECIMAL(38,6)), 1)) < 10
+              THEN round(TRY_CAST(rating AS DECIMAL(38,6)), 1)::DECIMAL(2,1) END AS rating,
+         make_timestamp("timestamp" * 1000000) AS rated_at
+  FROM ratings) r
+WHERE r.rating IS NOT NULL
+  AND (r.user_id IS NULL OR r.user_id IN (SELECT user_id FROM users))
+  AND (r.movie_id IS NULL OR r.movie_id IN (SELECT movie_id FROM movies))"""

@@ -23,6 +23,7 @@ from cinetrail.session import scratch_path
 from cinetrail.sources import csv_io
 from cinetrail.sources.snapshot import materialize
 from cinetrail.sources.tables import read_all, read_raw
+from cinetrail.streaming import rating_stream
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -327,3 +328,35 @@ def recommender_holdout_evaluation(spark: SparkSession, folder: str) -> DataFram
 
 def late_rating_report(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_ratings(_t(spark, folder, "ratings"))
+
+
+# --- streams over the ratings files -----------------------------------------
+
+def _ratings_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/ratings.parquet"
+
+
+def streaming_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_stream.streaming_transition_counts(spark, _ratings_path(folder),
+                                                     scratch_path(spark, "stream-transitions"))
+
+
+def streaming_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_stream.streaming_genre_counts(spark, _ratings_path(folder), _t(spark, folder, "movie_genres"),
+                                                _t(spark, folder, "genres"), scratch_path(spark, "stream-genres"))
+
+
+def streaming_next_movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_stream.streaming_next_movie_recommendations(spark, _ratings_path(folder),
+                                                              _t(spark, folder, "movies"),
+                                                              scratch_path(spark, "stream-recs"))
+
+
+def streaming_daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_stream.streaming_daily_rating_counts(spark, _ratings_path(folder),
+                                                       scratch_path(spark, "stream-daily"))
+
+
+def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_stream.ratings_stream_ingest(spark, _ratings_path(folder), _t(spark, folder, "users"),
+                                               _t(spark, folder, "movies"), scratch_path(spark, "stream-ingest"))
