@@ -18,7 +18,7 @@ from cinetrail.operators import row_ids, sequence
 from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
-from cinetrail.plans import evaluation, load, recommend
+from cinetrail.plans import evaluation, load, recommend, refresh
 from cinetrail.session import scratch_path
 from cinetrail.sources import csv_io
 from cinetrail.sources.snapshot import materialize
@@ -360,3 +360,7 @@ def streaming_daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame
 def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return rating_stream.ratings_stream_ingest(spark, _ratings_path(folder), _t(spark, folder, "users"),
                                                _t(spark, folder, "movies"), scratch_path(spark, "stream-ingest"))
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.full_refresh(spark, folder, scratch_path(spark, "full-refresh"))
