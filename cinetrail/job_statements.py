@@ -225,3 +225,68 @@ SELECT r.user_id, r.movie_id, r.rating, r.rated_at FROM (
 WHERE r.rating IS NOT NULL
   AND (r.user_id IS NULL OR r.user_id IN (SELECT user_id FROM users))
   AND (r.movie_id IS NULL OR r.movie_id IN (SELECT movie_id FROM movies))"""
+
+
+# --- loading checks -----------------------------------------------------------
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+def _row_check_sql(t: str) -> list[str]:
+    """Checks (a) and (d) of one row, as SQL predicates that are true when violated."""
+    checks = [f"{_q(c)} IS NULL" for c in RAW_SCHEMAS[t].fieldNames() if (t, c) not in NULLABLE]
+    if t == "genome_scores":
+        checks.append("(relevance IS NOT NULL AND (relevance < 0 OR relevance > 1))")
+    if t == "ratings":
+        checks.append("(rating IS NOT NULL AND NOT coalesce(abs(round(TRY_CAST(rating AS DECIMAL(38,6)), 1)) < 10,"
+                      " false))")
+    if t == "movies":
+        checks.append("(release_year IS NOT NULL AND NOT regexp_matches(trim(release_year), '^[+-]?[0-9]+$'))")
+    return checks
+
+
+def _key_check_sql(t: str) -> list[str]:
+    out = []
+    for key in KEYS.get(t, []):
+        cols = ", ".join(_q(c) for c in key)
+        not_null = " AND ".join(f"{_q(c)} IS NOT NULL" for c in key)
+        out.append(f"({not_null} AND count(*) OVER (PARTITION BY {cols}) > 1)")
+    return out
+
+
+def _ref_check_sql(t: str, parent_source) -> list[str]:
+    return [f"({_q(c)} IS NOT NULL AND {_q(c)} NOT IN (SELECT {p} FROM {parent_source(par)} WHERE {p} IS NOT NULL))"
+            for child, c, par, p in REFERENCES if child == t]
+
+
+def _load_dataset_sql() -> str:
+    parts = []
+    for t in TABLE_ORDER:
+        checks = _row_check_sql(t) + _key_check_sql(t) + _ref_check_sql(t, lambda par: par)
+        parts.append(f"SELECT '{t}' AS table_name, count(*)::BIGINT AS n_rows, "
+                     f"count(*) FILTER (WHERE bad)::BIGINT AS n_bad "
+                     f"FROM (SELECT ({' OR '.join(checks)}) AS bad FROM {t})")
+    return ("SELECT table_name, n_rows, n_bad, bool_and(n_bad = 0) OVER () AS written FROM ("
+            + " UNION ALL ".join(parts) + ")")
+
+
+def _load_with_quarantine_sql() -> str:
+    ctes, counts = [], []
+    for t in TABLE_ORDER:
+        cols = ", ".join(_q(c) for c in RAW_SCHEMAS[t].fieldNames())
+        dedup = f"SELECT * FROM {t}" if t == "ratings" else f"SELECT DISTINCT {cols} FROM {t}"
+        ctes.append(f"{t}_d AS ({dedup})")
+        ctes.append(f"{t}_p AS (SELECT * FROM {t}_d WHERE NOT ({' OR '.join(_row_check_sql(t))}))")
+        later = _key_check_sql(t) + _ref_check_sql(t, lambda par: f"{par}_k")
+        flag = " OR ".join(later) if later else "false"
+        ctes.append(f"{t}_k AS (SELECT {cols} FROM (SELECT *, ({flag}) AS bad FROM {t}_p) WHERE NOT bad)")
+        counts.append(f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS n_rows, "
+                      f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM {t}_d))::BIGINT AS n_repeats, "
+                      f"((SELECT count(*) FROM {t}_d) - (SELECT count(*) FROM {t}_k))::BIGINT AS n_quarantined, "
+                      f"(SELECT count(*) FROM {t}_k)::BIGINT AS n_kept")
+    return "WITH " + ",\n".join(ctes) + "\n" + " UNION ALL ".join(counts)
+
+
+LOAD_DATASET_SQL = _load_dataset_sql()
+LOAD_WITH_QUARANTINE_SQL = _load_with_quarantine_sql()

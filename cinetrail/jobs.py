@@ -19,7 +19,7 @@ from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
 from cinetrail.plans import evaluation, load, recommend, refresh
-from cinetrail.session import scratch_path
+from cinetrail.session import scratch_path, stage_table
 from cinetrail.sources import csv_io
 from cinetrail.sources.snapshot import materialize
 from cinetrail.sources.tables import read_all, read_raw
@@ -116,7 +116,7 @@ def tag_recommendations_all_users(spark: SparkSession, folder: str) -> DataFrame
 def _sequential_titled(spark, folder, stored=False):
     recs = recommend.next_movie_recommendations(_t(spark, folder, "ratings"), _t(spark, folder, "movies"),
                                                 ordered=False)
-    return recs.checkpoint(eager=True) if stored else recs
+    return stage_table(recs, "sequential-recommendations") if stored else recs
 
 
 def _sequential_ranked(spark, folder):
@@ -185,7 +185,7 @@ def score_by_release_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def release_year_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    rows = reports.score_by_release_year(_tag_titled(spark, folder)).checkpoint(eager=True)
+    rows = stage_table(reports.score_by_release_year(_tag_titled(spark, folder)), "scored-years")
     return reports.release_year_histogram(rows, 20)
 
 

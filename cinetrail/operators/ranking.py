@@ -88,3 +88,24 @@ def normalize_catalog(movies: DataFrame) -> DataFrame:
         raise ValueError("catalog has no title column")
     year = F.col("release_year") if "release_year" in cols else F.lit(None).cast("string")
     return movies.select(id_col.alias("movie_id"), F.col("title"), year.alias("release_year"))
+
+
+def unseen_top_k_by_user(fan: DataFrame, events: DataFrame, k: int, partitions: int) -> DataFrame:
+    """Sum ``(user_id, candidate_movie_id, p)`` rows, drop seen movies, keep the top k.
+
+    ``fan`` must already be hash-partitioned by ``user_id`` into
+    ``partitions`` parts. Seen pairs are collapsed, then partitioned the same
+    way and unioned in as markers, so summing, the seen filter and ranking
+    all run where the rows already are: the scored rows are never shuffled.
+    A null user or a null candidate never counts as seen.
+    """
+    seen = (seen_pairs(events.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()))
+            .repartition(partitions, "user_id")
+            .select("user_id", F.col("movie_id").alias("candidate_movie_id"),
+                    F.lit(None).cast("double").alias("p"), F.lit(1).alias("seen")))
+    marked = fan.select("user_id", "candidate_movie_id", "p", F.lit(0).alias("seen")).unionByName(seen)
+    scored = (marked.groupBy("user_id", "candidate_movie_id")
+              .agg(F.sum("p").alias("score"), F.max("seen").alias("seen"), F.count("p").alias("n_terms"))
+              .filter((F.col("seen") == 0) & (F.col("n_terms") > 0))
+              .select("user_id", "candidate_movie_id", "score"))
+    return top_k_per_user(scored, k)

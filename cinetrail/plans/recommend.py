@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from cinetrail.operators import sequence
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import positioned_keys, rating_events, weighted_pairs
-from cinetrail.operators.ranking import exclude_seen, order_by_user_rank, top_k_per_user, with_movie_details
+from cinetrail.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from cinetrail.operators.ranking import (exclude_seen, order_by_user_rank, top_k_per_user, unseen_top_k_by_user,
+                                         with_movie_details)
 from cinetrail.operators.sequence import seeds_from_keys, sequence_scores, transition_probabilities
+from cinetrail.session import stage_table
 
 
 def transition_model(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
@@ -26,17 +29,32 @@ def transition_model(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
 
 def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int = 10,
                                     probabilities: DataFrame | None = None,
-                                    chunk_days: int = 1) -> DataFrame:
+                                    chunk_days: int = 1,
+                                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``user_id, candidate_movie_id, score, rank`` before the catalog join.
 
-    Pass a stored transition model as ``probabilities`` to reuse it.
+    Pass a stored transition model as ``probabilities`` to reuse it;
+    otherwise the model is built and checkpointed so that its size is known.
+    When the model fits the broadcast limit, seeds are partitioned by user
+    and joined to the broadcast model, and scoring, the seen filter and the
+    top-k all happen without shuffling the scored rows. A larger model is
+    joined by seed movie with a shuffle, where adaptive execution splits
+    popular seeds.
     """
     events = rating_events(ratings)
     keys = positioned_keys(events, chunk_days)
     if probabilities is None:
+        # Positions feed both the model and the seeds, so they are stored once.
+        keys = stage_table(keys, "history-keys")
         counts = weighted_pairs(keys).groupBy("i", "j").agg(F.sum("w").alias("co_cnt"))
-        probabilities = transition_probabilities(counts)
-    scores = sequence_scores(seeds_from_keys(keys, n_seeds), probabilities)
+        probabilities = stage_table(transition_probabilities(counts), "transition-model")
+    seeds = seeds_from_keys(keys, n_seeds)
+    if fits_broadcast(probabilities, broadcast_rows):
+        parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fan = (seeds.repartition(parts, "user_id").join(F.broadcast(probabilities), "i")
+               .select("user_id", F.col("j").alias("candidate_movie_id"), F.col("p_ij").alias("p")))
+        return unseen_top_k_by_user(fan, events, k, parts)
+    scores = sequence_scores(seeds, probabilities)
     return top_k_per_user(exclude_seen(scores, events), k)
 
 

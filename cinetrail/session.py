@@ -60,3 +60,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root."""
     return f"{checkpoint_root(spark)}/cinetrail/{name}-{uuid.uuid4().hex}"
+
+
+def stage_table(df, name: str):
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the stored files, not
+    from the start of the job) and computes ``df`` exactly once, which a
+    plain reliable checkpoint of an unpersisted plan does not.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
