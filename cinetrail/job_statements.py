@@ -10,7 +10,7 @@ from cinetrail.operators.integrity import KEYS, NULLABLE, REFERENCES
 from cinetrail.plans.recommend import (NEXT_MOVIE_RECOMMENDATIONS_SQL, SEQUENTIAL_EXPORT_SQL,
                                        TAG_RECOMMENDATIONS_ALL_USERS_SQL, TAG_RECOMMENDATIONS_SQL)
 from cinetrail.operators.genres import GENRE_PROBABILITIES_SQL
-from cinetrail.operators.sequence import TRANSITION_PROBABILITIES_SQL
+from cinetrail.operators.sequence import HISTORY_CTE, TRANSITION_PROBABILITIES_SQL
 from cinetrail.schemas import RAW_SCHEMAS, TABLE_ORDER
 
 RECS = f"recs AS ({NEXT_MOVIE_RECOMMENDATIONS_SQL})"
@@ -290,3 +290,34 @@ def _load_with_quarantine_sql() -> str:
 
 LOAD_DATASET_SQL = _load_dataset_sql()
 LOAD_WITH_QUARANTINE_SQL = _load_with_quarantine_sql()
+
+
+# --- text cleaning ------------------------------------------------------------
+
+def _strip_sql(col: str, passes: int = 5) -> str:
+    # RE2 has no look-around: each pass removes every other '.0' of a chain such
+    # as '1.0.0', so a few passes remove them all.
+    expr = col
+    for _ in range(passes):
+        expr = f"regexp_replace({expr}, '(\\p{{Nd}})\\.0([^\\p{{Nd}}]|$)', '\\1\\2', 'g')"
+    return expr
+
+
+STRIP_ZERO_FRACTION_SQL = (f"SELECT movie_id, {_strip_sql('title')} AS title, "
+                           f"{_strip_sql('release_year')} AS release_year FROM movies")
+
+STRIP_ZERO_FRACTION_NAIVE_SQL = ("SELECT movie_id, replace(title, '.0', '') AS title, "
+                                 "replace(release_year, '.0', '') AS release_year FROM movies")
+
+
+# --- transition graph -----------------------------------------------------------
+
+ITEM_GRAPH_COMPONENTS_SQL = "WITH RECURSIVE " + HISTORY_CTE + """,
+edges AS (SELECT DISTINCT i AS u, j AS v FROM pairs WHERE i IS NOT NULL AND j IS NOT NULL
+          UNION SELECT DISTINCT j, i FROM pairs WHERE i IS NOT NULL AND j IS NOT NULL),
+reach(node, comp) AS (
+  SELECT DISTINCT u, u FROM edges
+  UNION
+  SELECT e.v, r.comp FROM reach r JOIN edges e ON e.u = r.node)
+SELECT node AS movie_id, min(comp) AS component FROM reach GROUP BY node
+"""

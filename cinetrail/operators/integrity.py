@@ -104,9 +104,10 @@ def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
         if child not in tables or parent not in tables:
             continue
         keys = tables[parent].select(F.col(pcol).alias(ccol)).filter(F.col(ccol).isNotNull()).distinct()
+        # Count per value first, so the anti join sees each value once.
         parts.append(tables[child].select(ccol).filter(F.col(ccol).isNotNull())
-                     .join(keys, ccol, "left_anti")
                      .groupBy(ccol).agg(F.count(F.lit(1)).alias("n"))
+                     .join(keys, ccol, "left_anti")
                      .select(F.lit(child).alias("table_name"), F.lit(ccol).alias("column_name"),
                              F.col(ccol).cast("long").alias("value"), F.col("n").cast("long").alias("n")))
     return reduce(DataFrame.unionByName, parts)

@@ -90,14 +90,16 @@ def normalize_catalog(movies: DataFrame) -> DataFrame:
     return movies.select(id_col.alias("movie_id"), F.col("title"), year.alias("release_year"))
 
 
-def unseen_top_k_by_user(fan: DataFrame, events: DataFrame, k: int, partitions: int) -> DataFrame:
+def unseen_top_k_by_user(fan: DataFrame, events: DataFrame, k: int, partitions: int,
+                         tie_decimals: int | None = None) -> DataFrame:
     """Sum ``(user_id, candidate_movie_id, p)`` rows, drop seen movies, keep the top k.
 
     ``fan`` must already be hash-partitioned by ``user_id`` into
     ``partitions`` parts. Seen pairs are collapsed, then partitioned the same
     way and unioned in as markers, so summing, the seen filter and ranking
     all run where the rows already are: the scored rows are never shuffled.
-    A null user or a null candidate never counts as seen.
+    A null user or a null candidate never counts as seen. With
+    ``tie_decimals``, scores equal to that many decimals rank as ties.
     """
     seen = (seen_pairs(events.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()))
             .repartition(partitions, "user_id")
@@ -108,4 +110,7 @@ def unseen_top_k_by_user(fan: DataFrame, events: DataFrame, k: int, partitions:
               .agg(F.sum("p").alias("score"), F.max("seen").alias("seen"), F.count("p").alias("n_terms"))
               .filter((F.col("seen") == 0) & (F.col("n_terms") > 0))
               .select("user_id", "candidate_movie_id", "score"))
-    return top_k_per_user(scored, k)
+    if tie_decimals is None:
+        return top_k_per_user(scored, k)
+    ranked = top_k_per_user(scored.withColumn("_tie", F.round("score", tie_decimals)), k, score="_tie")
+    return ranked.drop("_tie")

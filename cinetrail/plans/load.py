@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cinetrail.functions.columns import epoch_to_utc, rating_decimal
 from cinetrail.operators.integrity import KEYS, REFERENCES, domain_rules, required_columns
+from cinetrail.operators.joins import fits_broadcast
 from cinetrail.operators.row_ids import assign_row_ids, ratings_order
 from cinetrail.schemas import TABLE_ORDER
 from cinetrail.sources.tables import read_all
@@ -58,8 +59,11 @@ def _flag_orphans(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> tu
         if child != name:
             continue
         flag = f"_ref{n}"
-        keys = parents[parent].select(F.col(pcol).alias(ccol)).filter(F.col(ccol).isNotNull()).distinct()
-        df = df.join(keys.withColumn(flag, F.lit(True)), ccol, "left")
+        keys = (parents[parent].select(F.col(pcol).alias(ccol)).filter(F.col(ccol).isNotNull()).distinct()
+                .withColumn(flag, F.lit(True)))
+        if fits_broadcast(keys):
+            keys = F.broadcast(keys)
+        df = df.join(keys, ccol, "left")
         checks.append(F.when(F.col(ccol).isNotNull() & F.col(flag).isNull(), F.lit(f"ref:{ccol}->{parent}")))
     return df, checks
 

@@ -72,13 +72,28 @@ def next_movie_recommendations(ratings: DataFrame, movies: DataFrame, n_seeds: i
 
 def ranked_tag_recommendations(ratings: DataFrame, genome_scores: DataFrame, k: int = 10,
                                min_rating: float = 4.0, max_user_id: int | None = 1000,
-                               min_relevance: float = 0.8) -> DataFrame:
-    """``user_id, candidate_movie_id, score, rank`` before the catalog join."""
+                               min_relevance: float = 0.8,
+                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``user_id, candidate_movie_id, score, rank`` before the catalog join.
+
+    Strong rows within the broadcast limit are sent to every task; otherwise
+    each tag is spread over salted tasks and the sums are shuffled by user
+    and movie.
+    """
     events = rating_events(ratings)
     likes = tag_ops.liked_movies(events, min_rating, max_user_id)
     strong = tag_ops.strong_tags(genome_scores, min_relevance)
     profile = tag_ops.user_tag_profile(likes, strong)
-    scores = tag_ops.tag_scores(profile, strong)
+    if fits_broadcast(strong, broadcast_rows):
+        # Profiles partitioned by user meet the broadcast strong rows where they
+        # lie, so the fan-out is summed, filtered and ranked without a shuffle.
+        parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fan = (profile.repartition(parts, "user_id")
+               .join(F.broadcast(strong.select("tag_id", "movie_id", "relevance")), "tag_id")
+               .select("user_id", F.col("movie_id").alias("candidate_movie_id"),
+                       F.col("relevance").cast("double").alias("p")))
+        return unseen_top_k_by_user(fan, events, k, parts)
+    scores = tag_ops.tag_scores(profile, strong, broadcast_rows=0)
     return top_k_per_user(exclude_seen(scores, events), k)
 
 
