@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cinetrail.functions.columns import strip_zero_fraction as strip_expr
-from cinetrail.functions.columns import strip_zero_fraction_naive as strip_naive_expr
-from cinetrail.operators import approx, convert, factorization, graph, integrity, lateness, ranking, reports
+from cinetrail.operators import (approx, cleaning, convert, factorization, graph, integrity, lateness, ranking,
+                                 reports)
 from cinetrail.operators import row_ids, sequence
 from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
@@ -284,15 +283,11 @@ def normalize_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_zero_fraction(spark: SparkSession, folder: str) -> DataFrame:
-    movies = _t(spark, folder, "movies")
-    return movies.select("movie_id", strip_expr("title").alias("title"),
-                         strip_expr("release_year").alias("release_year"))
+    return cleaning.clean_columns(_t(spark, folder, "movies"), ["title", "release_year"])
 
 
 def strip_zero_fraction_naive(spark: SparkSession, folder: str) -> DataFrame:
-    movies = _t(spark, folder, "movies")
-    return movies.select("movie_id", strip_naive_expr("title").alias("title"),
-                         strip_naive_expr("release_year").alias("release_year"))
+    return cleaning.clean_columns(_t(spark, folder, "movies"), ["title", "release_year"], naive=True)
 
 
 # --- graph measures, approximate statistics and other models ----------------

@@ -112,6 +112,16 @@ def rank1_indicator_matrix(recs: DataFrame, n_users: int = 1000, n_labels: int =
             .select("user_id", "movie_label", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
+def rank1_indicator_pivot(matrix: DataFrame) -> DataFrame:
+    """Wide form of ``rank1_indicator_matrix``: one column per label.
+
+    Label values become column names as they are (dots, case and spaces
+    kept), so read them with backquotes.
+    """
+    labels = sorted(r["movie_label"] for r in matrix.select("movie_label").distinct().collect())
+    return matrix.groupBy("user_id").pivot("movie_label", labels).agg(F.first("n")).fillna(0)
+
+
 def rank1_running_counts(matrix: DataFrame) -> DataFrame:
     """``user_id, movie_label, cum_count``: running total per label in user-id order."""
     running = (Window.partitionBy("movie_label").orderBy("user_id")

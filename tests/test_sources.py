@@ -92,3 +92,11 @@ def test_normalize_catalog_accepts_camel_case(spark):
     with pytest.raises(ValueError, match="movie_id"):
         normalize_catalog(spark.createDataFrame([(1, "A")], "id long, title string"))
     assert F is not None
+
+
+def test_clean_columns_limits_to_chosen_columns(spark):
+    from cinetrail.operators.cleaning import clean_columns
+    df = spark.createDataFrame([(1, "Web 2.0", "1995.0")], "movie_id long, title string, release_year string")
+    assert clean_columns(df, ["release_year"]).first() == (1, "Web 2.0", "1995")
+    assert clean_columns(df).first() == (1, "Web 2", "1995")
+    assert clean_columns(df, naive=True).first() == (1, "Web 2", "1995")
