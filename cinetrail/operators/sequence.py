@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinetrail.operators.history import (USER_KEYS, _UK, _UN, as_utc_timestamp, expand_positions,
                                          positioned_keys, rating_events, user_from_keys, weighted_pairs)
+from cinetrail.operators.ranking import top_k_per_user
 
 
 def interaction_sequence(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
@@ -82,13 +83,15 @@ def recent_seeds(ratings: DataFrame, n_seeds: int = 2, chunk_days: int = 1) -> D
     return seeds_from_keys(keys, n_seeds)
 
 
-def seeds_from_keys(keys: DataFrame, n_seeds: int = 2) -> DataFrame:
+def seeds_from_keys(keys: DataFrame, n_seeds: int = 2, with_rows: bool = False) -> DataFrame:
+    """``user_id, i, rpos`` (and the history length ``user_rows`` if asked)."""
     first_wanted = F.col("user_rows") - n_seeds + 1
     last = F.col("rn_first") + F.col("mult") - 1
     tail = keys.filter(last >= first_wanted)
     positions = F.explode(F.sequence(F.greatest(F.col("rn_first"), first_wanted), last)).alias("pos")
+    extra = ["user_rows"] if with_rows else []
     return (tail.select(user_from_keys(), F.col("movie_id").alias("i"), "user_rows", positions)
-            .select("user_id", "i", (F.col("user_rows") - F.col("pos") + 1).cast("long").alias("rpos")))
+            .select("user_id", "i", (F.col("user_rows") - F.col("pos") + 1).cast("long").alias("rpos"), *extra))
 
 
 def sequence_scores(seeds: DataFrame, probabilities: DataFrame) -> DataFrame:
@@ -147,3 +150,62 @@ SEQUENCE_SCORES_SQL = "WITH " + HISTORY_CTE + """
 SELECT s.user_id, p.j AS candidate_movie_id, sum(p.p_ij) AS score
 FROM seeds s JOIN probs p ON p.i = s.i GROUP BY s.user_id, p.j
 """
+
+
+def rank_successors(probabilities: DataFrame) -> DataFrame:
+    """The model with each row's position in its movie's successor list.
+
+    Adds ``pos`` (1 = most probable; ties by successor id) and ``n_succ``.
+    A movie's window holds at most one row per successor movie.
+    """
+    per_i = Window.partitionBy("i")
+    order = per_i.orderBy(F.col("p_ij").desc(), F.col("j").asc_nulls_last())
+    return (probabilities.withColumn("pos", F.row_number().over(order).cast("long"))
+            .withColumn("n_succ", F.count(F.lit(1)).over(per_i)))
+
+
+def pruned_sequence_top_k(seeds: DataFrame, ranked_model: DataFrame, events: DataFrame, k: int = 10,
+                          block: int = 256) -> DataFrame:
+    """Top-k unseen movies per user from a bounded candidate set, with a proof flag.
+
+    A user who has seen ``n`` distinct movies needs at most ``m = k + n``
+    successors of each seed: the first m of a list hold at least k unseen
+    movies. Candidates are the union of those lists, scored exactly over all
+    seeds. A movie outside every list scores at most the sum over seeds of
+    the probability just past position m, so a user whose k-th score beats
+    that bound has an exact list (``exact`` is true); other users need the
+    full computation. Work per user grows with the user's own history, not
+    with the size of the catalog. Rows of the null user are not handled here.
+
+    Returns ``user_id, candidate_movie_id, score, rank, exact``.
+    ``ranked_model`` comes from ``rank_successors``.
+    """
+    seeds = seeds.filter(F.col("user_id").isNotNull())
+    seen = (events.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
+            .select("user_id", "movie_id").distinct())
+    n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
+    seeds_m = (seeds.join(n_seen, "user_id", "left")
+               .select("user_id", "i", (F.lit(k) + F.coalesce(F.col("n_seen"), F.lit(0))).alias("m")))
+    # Equal-sized blocks of each successor list make the join an equi-join,
+    # so each seed reads only the blocks it needs.
+    lists = ranked_model.withColumn("block", F.floor((F.col("pos") - 1) / block))
+    wanted = seeds_m.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                              F.floor((F.col("m") - 1) / block))))
+    candidates = (wanted.join(lists, ["i", "block"]).filter(F.col("pos") <= F.col("m"))
+                  .select("user_id", F.col("j").alias("candidate_movie_id")).distinct()
+                  .join(seen.withColumnRenamed("movie_id", "candidate_movie_id"),
+                        ["user_id", "candidate_movie_id"], "left_anti"))
+    model = ranked_model.select(F.col("i").alias("_i"), F.col("j").alias("_j"), F.col("p_ij").alias("_p"),
+                                F.col("pos").alias("_pos"))
+    terms = (candidates.join(seeds_m.select("user_id", "i"), "user_id")
+             .join(model, (F.col("i") == F.col("_i")) & F.col("candidate_movie_id").eqNullSafe(F.col("_j")),
+                   "left")
+             .select("user_id", "candidate_movie_id", F.coalesce(F.col("_p"), F.lit(0.0)).alias("p")))
+    scores = terms.groupBy("user_id", "candidate_movie_id").agg(F.sum("p").alias("score"))
+    ranked = top_k_per_user(scores, k)
+    bound = (seeds_m.join(model, (F.col("i") == F.col("_i")) & (F.col("_pos") == F.col("m") + 1), "left")
+             .groupBy("user_id").agg(F.sum(F.coalesce(F.col("_p"), F.lit(0.0))).alias("bound")))
+    kth = ranked.filter(F.col("rank") == k).select("user_id", F.col("score").alias("kth"))
+    exact = (F.col("bound") == 0) | (F.col("kth").isNotNull() & (F.col("kth") > F.col("bound")))
+    verdict = bound.join(kth, "user_id", "left").select("user_id", F.coalesce(exact, F.lit(False)).alias("exact"))
+    return ranked.join(verdict, "user_id")

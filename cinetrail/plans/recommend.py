@@ -16,7 +16,8 @@ from cinetrail.operators.history import positioned_keys, rating_events, weighted
 from cinetrail.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from cinetrail.operators.ranking import (exclude_seen, order_by_user_rank, top_k_per_user, unseen_top_k_by_user,
                                          with_movie_details)
-from cinetrail.operators.sequence import seeds_from_keys, sequence_scores, transition_probabilities
+from cinetrail.operators.sequence import (pruned_sequence_top_k, rank_successors, seeds_from_keys, sequence_scores,
+                                          transition_probabilities)
 from cinetrail.session import stage_table
 
 
@@ -30,16 +31,23 @@ def transition_model(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
 def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int = 10,
                                     probabilities: DataFrame | None = None,
                                     chunk_days: int = 1,
-                                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                                    prune: bool | None = None) -> DataFrame:
     """``user_id, candidate_movie_id, score, rank`` before the catalog join.
 
     Pass a stored transition model as ``probabilities`` to reuse it;
-    otherwise the model is built and checkpointed so that its size is known.
-    When the model fits the broadcast limit, seeds are partitioned by user
-    and joined to the broadcast model, and scoring, the seen filter and the
-    top-k all happen without shuffling the scored rows. A larger model is
-    joined by seed movie with a shuffle, where adaptive execution splits
-    popular seeds.
+    otherwise the model is built and stored so that its size is known.
+
+    With pruning each user scores only the first ``k + seen movies``
+    successors of each seed, and keeps the list when a bound proves no other
+    movie can enter it; the remaining users (and the null user) are scored
+    in full. ``prune=None`` prunes when an estimate shows it cuts the scored
+    rows at least ``PRUNE_GAIN``-fold, as it does once catalogs are much
+    longer than histories; both paths give the same lists. The full path joins seeds to the model:
+    when the model fits the broadcast limit, seeds are partitioned by user and
+    scoring, the seen filter and the top-k happen without shuffling scored
+    rows; a larger model is joined by seed movie with a shuffle, where
+    adaptive execution splits popular seeds.
     """
     events = rating_events(ratings)
     keys = positioned_keys(events, chunk_days)
@@ -48,9 +56,50 @@ def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int
         keys = stage_table(keys, "history-keys")
         counts = weighted_pairs(keys).groupBy("i", "j").agg(F.sum("w").alias("co_cnt"))
         probabilities = stage_table(transition_probabilities(counts), "transition-model")
-    seeds = seeds_from_keys(keys, n_seeds)
+    seeds = stage_table(seeds_from_keys(keys, n_seeds, with_rows=True), "seeds")
+    if prune is None:
+        prune = _pruning_pays(seeds, probabilities, k)
+    seeds = seeds.drop("user_rows")
+    if not prune:
+        return _full_sequence_top_k(seeds, probabilities, events, k, broadcast_rows)
+    ranked_model = stage_table(rank_successors(probabilities), "ranked-model")
+    pruned = stage_table(pruned_sequence_top_k(seeds, ranked_model, events, k), "pruned-lists")
+    exact = pruned.filter(F.col("exact")).drop("exact")
+    redo = pruned.filter(~F.col("exact")).select("user_id").distinct()
+    # Users whose bound did not prove their list, and the null user, take the full path.
+    redo_seeds = (seeds.join(redo, "user_id", "left_semi")
+                  .unionByName(seeds.filter(F.col("user_id").isNull())))
+    redo_events = events.join(redo, "user_id", "left_semi")
+    return exact.unionByName(_full_sequence_top_k(redo_seeds, probabilities, redo_events, k, broadcast_rows))
+
+
+# Pruning adds several shuffles of the candidate rows; it is chosen when it
+# cuts the scored rows by at least this factor.
+PRUNE_GAIN = 16
+
+
+def _pruning_pays(seeds: DataFrame, probabilities: DataFrame, k: int) -> bool:
+    """Compare scored rows of the full path with an upper bound for pruning.
+
+    Full scoring reads every successor of every seed; pruning reads at most
+    ``k + history length`` of them per seed. Both sums come from one small
+    aggregate over the seeds and the per-movie successor counts.
+    """
+    successors = probabilities.groupBy("i").agg(F.count(F.lit(1)).alias("n_succ"))
+    est = (seeds.join(successors, "i")
+           .agg(F.sum("n_succ").alias("full"),
+                F.sum(F.least(F.col("n_succ"), F.lit(k) + F.col("user_rows"))).alias("pruned"))
+           .first())
+    if est is None or est["full"] is None:
+        return False
+    return est["pruned"] * PRUNE_GAIN <= est["full"]
+
+
+def _full_sequence_top_k(seeds: DataFrame, probabilities: DataFrame, events: DataFrame, k: int,
+                         broadcast_rows: int) -> DataFrame:
+    """Score every successor of every seed, drop seen movies, keep the top k."""
     if fits_broadcast(probabilities, broadcast_rows):
-        parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fan = (seeds.repartition(parts, "user_id").join(F.broadcast(probabilities), "i")
                .select("user_id", F.col("j").alias("candidate_movie_id"), F.col("p_ij").alias("p")))
         return unseen_top_k_by_user(fan, events, k, parts)

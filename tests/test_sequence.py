@@ -137,3 +137,32 @@ def test_seeds_and_scores(spark):
     probs = recommend.transition_model(ratings)
     scores = sequence.sequence_scores(sequence.recent_seeds(ratings), probs)
     assert scores.filter((F.col("score") <= 0) | (F.col("score") > 2)).count() == 0
+
+
+def test_pruned_lists_equal_full_scoring(spark):
+    import random as rnd
+    rng = rnd.Random(21)
+    rows = [(rng.randint(1, 60), rng.choice(range(1, 41)), 4.0, rng.randint(0, 10 ** 6)) for _ in range(1500)]
+    rows += [(None, 3, 4.0, 5), (None, 4, 4.0, 6)]
+    # Movie 99 has eight equally likely successors, so a user whose only seed
+    # is 99 has a bound equal to the k-th score and takes the full path.
+    rows += [(200 + n, 99, 4.0, 1) for n in range(8)] + [(200 + n, 50 + n, 4.0, 2) for n in range(8)]
+    rows += [(300, 99, 4.0, 1)]
+    ratings = _ratings(spark, rows)
+    k = 3
+    pruned = sorted((tuple(r) for r in recommend.ranked_sequence_recommendations(ratings, k=k, prune=True)
+                     .collect()), key=repr)
+    full = sorted((tuple(r) for r in recommend.ranked_sequence_recommendations(ratings, k=k, prune=False)
+                   .collect()), key=repr)
+    assert [(a[0], a[1], a[3]) for a in pruned] == [(b[0], b[1], b[3]) for b in full]
+    assert [a[2] for a in pruned] == pytest.approx([b[2] for b in full])
+    want = fixtures.next_movie_lists(rows, k=k)
+    assert sum(len(v) for v in want.values()) == len(full)
+    # Both outcomes of the bound occur on this data.
+    from cinetrail.operators.history import positioned_keys, rating_events
+    events = rating_events(ratings)
+    keys = positioned_keys(events)
+    model = sequence.rank_successors(recommend.transition_model(ratings))
+    flags = {r.exact for r in sequence.pruned_sequence_top_k(sequence.seeds_from_keys(keys), model, events, k)
+             .select("exact").distinct().collect()}
+    assert flags == {True, False}
