@@ -271,7 +271,8 @@ def _load_dataset_sql() -> str:
             + " UNION ALL ".join(parts) + ")")
 
 
-def _load_with_quarantine_sql() -> str:
+def _quarantine_ctes() -> tuple[list[str], list[str]]:
+    """CTEs ``<table>_d`` (repeats dropped), ``_p`` (row checks passed), ``_k`` (kept), and count rows."""
     ctes, counts = [], []
     for t in TABLE_ORDER:
         cols = ", ".join(_q(c) for c in RAW_SCHEMAS[t].fieldNames())
@@ -285,6 +286,11 @@ def _load_with_quarantine_sql() -> str:
                       f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM {t}_d))::BIGINT AS n_repeats, "
                       f"((SELECT count(*) FROM {t}_d) - (SELECT count(*) FROM {t}_k))::BIGINT AS n_quarantined, "
                       f"(SELECT count(*) FROM {t}_k)::BIGINT AS n_kept")
+    return ctes, counts
+
+
+def _load_with_quarantine_sql() -> str:
+    ctes, counts = _quarantine_ctes()
     return "WITH " + ",\n".join(ctes) + "\n" + " UNION ALL ".join(counts)
 
 
@@ -321,3 +327,64 @@ reach(node, comp) AS (
   SELECT e.v, r.comp FROM reach r JOIN edges e ON e.u = r.node)
 SELECT node AS movie_id, min(comp) AS component FROM reach GROUP BY node
 """
+
+
+# --- hold-out evaluation --------------------------------------------------------
+
+# Inside these statements a CTE named ``ratings`` holds the training rows, so the
+# recommender statements run unchanged on them.
+_HOLDOUT_SPLIT = """
+numbered AS (
+  SELECT userId, movieId, rating, "timestamp",
+         row_number() OVER (PARTITION BY userId
+                            ORDER BY "timestamp", movieId NULLS LAST, rating NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY userId) AS n
+  FROM ratings),
+held AS (SELECT userId AS user_id, movieId AS movie_id FROM numbered
+         WHERE userId IS NOT NULL AND n >= 3 AND rn = n)
+"""
+
+RECOMMENDER_HOLDOUT_EVALUATION_SQL = f"""
+WITH {_HOLDOUT_SPLIT},
+seq AS (
+  WITH ratings AS (SELECT userId, movieId, rating, "timestamp" FROM numbered
+                   WHERE NOT (userId IS NOT NULL AND n >= 3 AND rn = n))
+  {NEXT_MOVIE_RECOMMENDATIONS_SQL.replace("WITH ", ", ", 1)}),
+tag AS (
+  WITH ratings AS (SELECT userId, movieId, rating, "timestamp" FROM numbered
+                   WHERE NOT (userId IS NOT NULL AND n >= 3 AND rn = n))
+  {TAG_RECOMMENDATIONS_ALL_USERS_SQL.replace("WITH ", ", ", 1)})
+SELECT model, (SELECT count(*) FROM held)::BIGINT AS n_users, n_hits::BIGINT AS n_hits,
+       CASE WHEN (SELECT count(*) FROM held) > 0 THEN n_hits / (SELECT count(*) FROM held) END AS hit_rate
+FROM (
+  SELECT 'sequential' AS model, count(*) AS n_hits FROM held h
+  WHERE h.movie_id IS NOT NULL AND EXISTS (SELECT 1 FROM seq s WHERE s.user_id = h.user_id AND s.movie_id = h.movie_id)
+  UNION ALL
+  SELECT 'tag', count(*) FROM held h
+  WHERE h.movie_id IS NOT NULL AND EXISTS (SELECT 1 FROM tag t WHERE t.user_id = h.user_id AND t.movie_id = h.movie_id))
+"""
+
+
+
+# --- full refresh -----------------------------------------------------------------
+
+def _on_kept(statement: str, tables: list[str]) -> str:
+    """Run a statement over the kept rows by shadowing the raw table names."""
+    shadows = ", ".join(f"{t} AS (SELECT * FROM {t}_k)" for t in tables)
+    return f"(SELECT count(*) FROM (WITH {shadows}, {statement.strip()[len('WITH '):]}))"
+
+
+def _full_refresh_sql() -> str:
+    from cinetrail.operators.genres import GENRE_PROBABILITIES_SQL as genre_sql
+    ctes, _ = _quarantine_ctes()
+    results = [
+        ("sequential_recommendations", _on_kept(NEXT_MOVIE_RECOMMENDATIONS_SQL, ["ratings", "movies"])),
+        ("genre_probabilities", _on_kept(genre_sql, ["ratings", "movie_genres", "genres"])),
+        ("tag_recommendations", _on_kept(TAG_RECOMMENDATIONS_SQL, ["ratings", "genome_scores", "movies"])),
+        ("sequential_export", _on_kept(SEQUENTIAL_EXPORT_SQL, ["ratings"])),
+    ]
+    return ("WITH " + ",\n".join(ctes) + "\n"
+            + " UNION ALL ".join(f"SELECT '{name}' AS result, {q}::BIGINT AS n_rows" for name, q in results))
+
+
+FULL_REFRESH_SQL = _full_refresh_sql()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetrail.functions.columns import release_year_int
+from cinetrail.operators.joins import fits_broadcast
 
 
 def seen_pairs(events: DataFrame) -> DataFrame:
@@ -94,23 +95,21 @@ def unseen_top_k_by_user(fan: DataFrame, events: DataFrame, k: int, partitions:
                          tie_decimals: int | None = None) -> DataFrame:
     """Sum ``(user_id, candidate_movie_id, p)`` rows, drop seen movies, keep the top k.
 
-    ``fan`` must already be hash-partitioned by ``user_id`` into
-    ``partitions`` parts. Seen pairs are collapsed, then partitioned the same
-    way and unioned in as markers, so summing, the seen filter and ranking
-    all run where the rows already are: the scored rows are never shuffled.
-    A null user or a null candidate never counts as seen. With
-    ``tie_decimals``, scores equal to that many decimals rank as ties.
+    ``fan`` should be hash-partitioned by ``user_id``: the per-(user, movie)
+    sum then needs no shuffle of the scored rows. Seen pairs are collapsed
+    first and, when they fit the broadcast limit, broadcast to the anti join
+    so the sums stay in place for the per-user top k; otherwise the sums are
+    shuffled once for the anti join. A null user or a null candidate never
+    counts as seen. With ``tie_decimals``, scores equal to that many
+    decimals rank as ties.
     """
+    scored = fan.groupBy("user_id", "candidate_movie_id").agg(F.sum("p").alias("score"))
     seen = (seen_pairs(events.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()))
-            .repartition(partitions, "user_id")
-            .select("user_id", F.col("movie_id").alias("candidate_movie_id"),
-                    F.lit(None).cast("double").alias("p"), F.lit(1).alias("seen")))
-    marked = fan.select("user_id", "candidate_movie_id", "p", F.lit(0).alias("seen")).unionByName(seen)
-    scored = (marked.groupBy("user_id", "candidate_movie_id")
-              .agg(F.sum("p").alias("score"), F.max("seen").alias("seen"), F.count("p").alias("n_terms"))
-              .filter((F.col("seen") == 0) & (F.col("n_terms") > 0))
-              .select("user_id", "candidate_movie_id", "score"))
+            .withColumnRenamed("movie_id", "candidate_movie_id"))
+    if fits_broadcast(seen):
+        seen = F.broadcast(seen)
+    unseen = scored.join(seen, ["user_id", "candidate_movie_id"], "left_anti")
     if tie_decimals is None:
-        return top_k_per_user(scored, k)
-    ranked = top_k_per_user(scored.withColumn("_tie", F.round("score", tie_decimals)), k, score="_tie")
+        return top_k_per_user(unseen, k)
+    ranked = top_k_per_user(unseen.withColumn("_tie", F.round("score", tie_decimals)), k, score="_tie")
     return ranked.drop("_tie")

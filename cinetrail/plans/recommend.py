@@ -45,8 +45,7 @@ def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int
     rows at least ``PRUNE_GAIN``-fold, as it does once catalogs are much
     longer than histories; both paths give the same lists. The full path joins seeds to the model:
     when the model fits the broadcast limit, seeds are partitioned by user and
-    scoring, the seen filter and the top-k happen without shuffling scored
-    rows; a larger model is joined by seed movie with a shuffle, where
+    the scored rows are summed without a shuffle; a larger model is joined by seed movie with a shuffle, where
     adaptive execution splits popular seeds.
     """
     events = rating_events(ratings)
@@ -135,7 +134,7 @@ def ranked_tag_recommendations(ratings: DataFrame, genome_scores: DataFrame, k:
     profile = tag_ops.user_tag_profile(likes, strong)
     if fits_broadcast(strong, broadcast_rows):
         # Profiles partitioned by user meet the broadcast strong rows where they
-        # lie, so the fan-out is summed, filtered and ranked without a shuffle.
+        # lie, so the fan-out is summed without a shuffle.
         parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fan = (profile.repartition(parts, "user_id")
                .join(F.broadcast(strong.select("tag_id", "movie_id", "relevance")), "tag_id")
