@@ -207,5 +207,5 @@ def pruned_sequence_top_k(seeds: DataFrame, ranked_model: DataFrame, events: Dat
              .groupBy("user_id").agg(F.sum(F.coalesce(F.col("_p"), F.lit(0.0))).alias("bound")))
     kth = ranked.filter(F.col("rank") == k).select("user_id", F.col("score").alias("kth"))
     exact = (F.col("bound") == 0) | (F.col("kth").isNotNull() & (F.col("kth") > F.col("bound")))
-    verdict = bound.join(kth, "user_id", "left").select("user_id", F.coalesce(exact, F.lit(False)).alias("exact"))
-    return ranked.join(verdict, "user_id")
+    proof = bound.join(kth, "user_id", "left").select("user_id", F.coalesce(exact, F.lit(False)).alias("exact"))
+    return ranked.join(proof, "user_id")
