@@ -1,52 +1,79 @@
 """Fast exact token ids: the tokenizer runs once per distinct word, not per occurrence.
 
-Both supported tokenizer kinds start a new token wherever a word follows white
-space, so a text's ids are the ids of its words in a row. Texts with other white
-space than ASCII may not split so and are encoded whole.
+Both supported tokenizer kinds start a new token wherever white space follows a
+word, so a text's ids are the ids of its words in a row, each with the white space
+before it. Texts with other white space than ASCII may not split so and are
+encoded whole.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
+from array import array
 
-import numpy as np
+from cinetrail.llm.common import ASCII_SPACE
 
 ID_BYTES = 4
 
-# White space beyond ASCII, and control characters that only some regex dialects count as space.
-_OTHER_SPACE = re.compile("[%s]" % "".join(map(chr, [
-    *range(0x1C, 0x20), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])))
-# A word with the white space before it, or white space at the end.
 _WORDS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 
 
+def split_words(text: str) -> list[str] | None:
+    """The words of a text, each with the white space before it; a single space is left out.
+
+    None where the text has white space beyond ASCII.
+    """
+    solid = len("".join(text.split()))  # split() takes every kind of white space
+    if solid == len(text) - text.count(" ") - text.count("\n") and "  " not in text and " \n" not in text:
+        return text.replace("\n", " \n").split(" ")
+    if solid != len(text) - sum(map(text.count, ASCII_SPACE)):
+        return None
+    return _WORDS.findall(text)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes."""
 
-    def __init__(self, tokenizer_file: str, most_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # a control string in a text is ordinary text
         self._most_words = most_words
         self._known: dict[str, bytes] = {}
+        self._stops: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        words = [[] if _OTHER_SPACE.search(text) else _WORDS.findall(text) for text in texts]
+        words = [split_words(text) for text in texts]
+        # The first word has no space before it, so it is not looked up.
+        heads = self._whole([text if split is None else split.pop(0) if split else ""
+                             for text, split in zip(texts, words)])
+        words = [split or () for split in words]
         new = set().union(*words).difference(self._known)
         if len(self._known) + len(new) > self._most_words:
-            self._known = {}
-            new = set().union(*words)
-        self._known.update(zip(new, self._whole(list(new))))
+            # Frequent words come early, so the oldest are the ones worth keeping.
+            self._known = dict(itertools.islice(self._known.items(), self._most_words // 2))
+            new = set().union(*words).difference(self._known)
+        self._learn(new)
         known = self._known.__getitem__
-        return [b"".join(map(known, split)) if split else self._whole([text])[0]
-                for text, split in zip(texts, words)]
+        return [head + b"".join(map(known, split)) for head, split in zip(heads, words)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Add words; one that ends in stops or commas is its stem and these, which never share a token."""
+        stems = {word: stem for word in new
+                 if (stem := word.rstrip(".,")) != word and stem and stem[-1].lower().isalnum()}
+        plain = list(((new - stems.keys()) | set(stems.values())).difference(self._known))
+        self._known.update(zip(plain, self._whole([w if w[:1] and w[0] in ASCII_SPACE else " " + w for w in plain])))
+        stops = list({word[len(stem):] for word, stem in stems.items()}.difference(self._stops))
+        self._stops.update(zip(stops, self._whole(stops)))
+        self._known.update({word: self._known[stem] + self._stops[word[len(stem):]] for word, stem in stems.items()})
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
 
 
 @functools.lru_cache(maxsize=1)
