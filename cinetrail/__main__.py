@@ -2,8 +2,7 @@
 
     python -m cinetrail <job> <raw-folder> <output-path> [--format parquet|csv]
 
-``spark-submit`` works the same way with ``-m``-style module paths replaced by
-this file. The session comes from the submitting environment (master,
+``spark-submit run_job.py`` takes the same arguments. The session comes from the submitting environment (master,
 ``spark.checkpoint.dir`` and resources are set there).
 """
 

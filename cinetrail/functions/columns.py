@@ -49,5 +49,5 @@ def rating_decimal(rating) -> Column:
     Null when the input is null or when the rounded magnitude is 10 or more,
     which does not fit the type.
     """
-    rounded = F.round(col_of(rating).try_cast("decimal(38,6)"), 1)
-    return F.when(F.abs(rounded) < 10, rounded.cast("decimal(2,1)"))
+    rounded = F.round(col_of(rating).try_cast("double"), 1)
+    return F.when(F.abs(rounded) < 10, rounded.try_cast("decimal(2,1)"))

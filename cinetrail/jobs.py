@@ -18,7 +18,7 @@ from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
 from cinetrail.plans import evaluation, load, recommend, refresh
-from cinetrail.session import scratch_path, stage_table
+from cinetrail.session import scratch_path, stage_table, stored_path
 from cinetrail.sources import csv_io
 from cinetrail.sources.snapshot import materialize
 from cinetrail.sources.tables import read_all, read_raw
@@ -215,7 +215,7 @@ def export_sequential_csv(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_transition_model(spark: SparkSession, folder: str) -> DataFrame:
     """Store the transition probabilities as a snapshot and read it back."""
     model = recommend.transition_model(_t(spark, folder, "ratings"))
-    return materialize(model, scratch_path(spark, "transition-model"))
+    return materialize(model, stored_path(spark, "transition-model", folder))
 
 
 # --- loading, conversion and audits ------------------------------------------
@@ -333,28 +333,28 @@ def _ratings_path(folder: str) -> str:
 
 def streaming_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rating_stream.streaming_transition_counts(spark, _ratings_path(folder),
-                                                     scratch_path(spark, "stream-transitions"))
+                                                     stored_path(spark, "stream-transitions", folder))
 
 
 def streaming_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rating_stream.streaming_genre_counts(spark, _ratings_path(folder), _t(spark, folder, "movie_genres"),
-                                                _t(spark, folder, "genres"), scratch_path(spark, "stream-genres"))
+                                                _t(spark, folder, "genres"), stored_path(spark, "stream-genres", folder))
 
 
 def streaming_next_movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return rating_stream.streaming_next_movie_recommendations(spark, _ratings_path(folder),
                                                               _t(spark, folder, "movies"),
-                                                              scratch_path(spark, "stream-recs"))
+                                                              stored_path(spark, "stream-recs", folder))
 
 
 def streaming_daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rating_stream.streaming_daily_rating_counts(spark, _ratings_path(folder),
-                                                       scratch_path(spark, "stream-daily"))
+                                                       stored_path(spark, "stream-daily", folder))
 
 
 def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return rating_stream.ratings_stream_ingest(spark, _ratings_path(folder), _t(spark, folder, "users"),
-                                               _t(spark, folder, "movies"), scratch_path(spark, "stream-ingest"))
+                                               _t(spark, folder, "movies"), stored_path(spark, "stream-ingest", folder))
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:

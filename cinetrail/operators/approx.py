@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from cinetrail.operators.history import rating_events
 
 
-def approx_users_per_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_users_per_movie(ratings: DataFrame, log_size: int = 14) -> DataFrame:
     """``movie_id, approx_users``: estimated distinct non-null users per movie.
 
-    HyperLogLog++ with relative standard deviation ``rsd``; small counts are
-    exact. A movie rated only by the null user estimates 0.
+    A HyperLogLog sketch with ``2 ** log_size`` registers (0.8% standard error by
+    default), which keeps single hashes and so stays exact for small counts. A movie rated only by the null user estimates 0.
     """
     events = rating_events(ratings).filter(F.col("movie_id").isNotNull())
     return (events.groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_size))), F.lit(0))
+                 .cast("double").alias("approx_users")))
 
 
 def approx_rating_median_per_movie(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -12,10 +12,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Runs a small job that stops reading after ``max_rows + 1`` rows, so the
-    check costs little even when the answer is no.
+    Counts rows in place; for a stored table that reads no columns.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def replicated_join(big: DataFrame, small: DataFrame, on: list[str], salt_from: str,

@@ -3,7 +3,7 @@ user, and attach catalog details."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetrail.functions.columns import release_year_int
@@ -92,7 +92,7 @@ def normalize_catalog(movies: DataFrame) -> DataFrame:
 
 
 def unseen_top_k_by_user(fan: DataFrame, events: DataFrame, k: int, partitions: int,
-                         tie_decimals: int | None = None) -> DataFrame:
+                         tie_digits: int | None = None) -> DataFrame:
     """Sum ``(user_id, candidate_movie_id, p)`` rows, drop seen movies, keep the top k.
 
     ``fan`` should be hash-partitioned by ``user_id``: the per-(user, movie)
@@ -100,16 +100,23 @@ def unseen_top_k_by_user(fan: DataFrame, events: DataFrame, k: int, partitions:
     first and, when they fit the broadcast limit, broadcast to the anti join
     so the sums stay in place for the per-user top k; otherwise the sums are
     shuffled once for the anti join. A null user or a null candidate never
-    counts as seen. With ``tie_decimals``, scores equal to that many
+    counts as seen. With ``tie_digits``, scores equal to that many
     decimals rank as ties.
     """
     scored = fan.groupBy("user_id", "candidate_movie_id").agg(F.sum("p").alias("score"))
     seen = (seen_pairs(events.filter(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()))
             .withColumnRenamed("movie_id", "candidate_movie_id"))
-    if fits_broadcast(seen):
+    if fits_broadcast(events):  # at least as many rows as seen pairs, and countable without a shuffle
         seen = F.broadcast(seen)
     unseen = scored.join(seen, ["user_id", "candidate_movie_id"], "left_anti")
-    if tie_decimals is None:
+    if tie_digits is None:
         return top_k_per_user(unseen, k)
-    ranked = top_k_per_user(unseen.withColumn("_tie", F.round("score", tie_decimals)), k, score="_tie")
+    ranked = top_k_per_user(unseen.withColumn("_tie", significant("score", tie_digits)), k, score="_tie")
     return ranked.drop("_tie")
+
+
+def significant(value: str, digits: int) -> Column:
+    """``value`` rounded to so many significant digits, however small it is."""
+    size = F.floor(F.log10(F.abs(F.col(value))))
+    scale = F.pow(F.lit(10.0), F.lit(digits - 1) - size)
+    return F.when(F.col(value) == 0, 0.0).otherwise(F.round(F.col(value) * scale) / scale)

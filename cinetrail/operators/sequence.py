@@ -68,13 +68,13 @@ def out_degree(counts: DataFrame) -> DataFrame:
 def transition_probabilities(counts: DataFrame) -> DataFrame:
     """``i, j, p_ij``: counts normalized per non-null ``i``; no smoothing.
 
-    The normalizing window is partitioned by ``i`` over aggregated pairs, so a
-    movie's partition holds at most one row per successor movie.
+    The totals are summed map-side and joined back, so the successors of a very
+    popular movie never meet in one task.
     """
-    per_i = Window.partitionBy("i")
-    return (counts.filter(F.col("i").isNotNull())
-            .select("i", "j", (F.col("co_cnt").cast("double")
-                               / F.sum("co_cnt").over(per_i).cast("double")).alias("p_ij")))
+    known = counts.filter(F.col("i").isNotNull())
+    totals = known.groupBy("i").agg(F.sum("co_cnt").alias("out_cnt"))
+    return known.join(totals, "i").select(
+        "i", "j", (F.col("co_cnt").cast("double") / F.col("out_cnt").cast("double")).alias("p_ij"))
 
 
 def recent_seeds(ratings: DataFrame, n_seeds: int = 2, chunk_days: int = 1) -> DataFrame:
@@ -116,9 +116,9 @@ hist AS (
          count(*) OVER (PARTITION BY userId) AS n
   FROM ratings),
 pairs AS (
-  SELECT a.user_id, a.movie_id AS i, b.movie_id AS j, a.ts AS i_ts, b.ts AS j_ts,
-         a.rn AS rn_i, b.rn AS rn_j
-  FROM hist a JOIN hist b ON a.user_id = b.user_id AND b.rn = a.rn + 1),
+  SELECT user_id, movie_id AS i, lead(movie_id) OVER next AS j, ts AS i_ts, lead(ts) OVER next AS j_ts,
+         rn AS rn_i, rn + 1 AS rn_j
+  FROM hist WHERE user_id IS NOT NULL WINDOW next AS (PARTITION BY user_id ORDER BY rn) QUALIFY rn < n),
 counts AS (SELECT i, j, count(*) AS co_cnt FROM pairs GROUP BY i, j),
 probs AS (
   SELECT i, j, co_cnt::DOUBLE / sum(co_cnt) OVER (PARTITION BY i) AS p_ij

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,14 +63,26 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cinetrail/{name}-{uuid.uuid4().hex}"
 
 
+def stored_path(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder of a job's state or output for one input folder.
+
+    The same job over the same input finds it again, also in a later session.
+    """
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/cinetrail/stored/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def stage_table(df, name: str):
     """Write ``df`` to a fresh folder below the checkpoint root and read it back.
 
     Cuts the lineage (a lost executor recomputes from the stored files, not
     from the start of the job) and computes ``df`` exactly once, which a
-    plain reliable checkpoint of an unpersisted plan does not.
+    plain reliable checkpoint of an unpersisted plan does not. The folder goes
+    when the application ends.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
