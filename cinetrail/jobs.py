@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cinetrail.operators import (approx, cleaning, convert, factorization, graph, integrity, lateness, ranking,
-                                 reports)
-from cinetrail.operators import row_ids, sequence
+                                 rating_scale, reports, row_ids, sequence, vocabulary)
 from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
@@ -321,6 +320,18 @@ def recommender_holdout_evaluation(spark: SparkSession, folder: str) -> DataFram
                                                      _t(spark, folder, "genome_scores"), _t(spark, folder, "movies"))
 
 
+def session_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sequence.session_transition_counts(_t(spark, folder, "ratings"))
+
+
+def rating_scale_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_scale.rating_scale_shift(_t(spark, folder, "ratings"))
+
+
+def user_tag_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return vocabulary.user_tag_vocabulary(_t(spark, folder, "user_tags"))
+
+
 def late_rating_report(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.late_ratings(_t(spark, folder, "ratings"))
 

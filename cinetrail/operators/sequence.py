@@ -60,6 +60,17 @@ def transition_counts(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
     return weighted_pairs(keys).groupBy("i", "j").agg(F.sum("w").alias("co_cnt"))
 
 
+def session_transition_counts(ratings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """``i, j, co_cnt`` of transitions within a session.
+
+    Two consecutive ratings belong to one session if at most ``gap_seconds``
+    lie between them; a session may last longer and pass midnight.
+    """
+    pause = F.timestamp_diff("SECOND", F.col("i_time"), F.col("j_time"))
+    return (consecutive_pairs(ratings).filter(pause <= gap_seconds)
+            .groupBy("i", "j").agg(F.count(F.lit(1)).alias("co_cnt")))
+
+
 def out_degree(counts: DataFrame) -> DataFrame:
     """``movie_id, out_cnt``: transitions leaving each movie (null is one value)."""
     return counts.groupBy(F.col("i").alias("movie_id")).agg(F.sum("co_cnt").cast("long").alias("out_cnt"))
