@@ -19,7 +19,7 @@ from cinetrail.operators.history import rating_events
 from cinetrail.plans import evaluation, load, recommend, refresh
 from cinetrail.session import scratch_path, stage_table, stored_path
 from cinetrail.sources import csv_io
-from cinetrail.sources.snapshot import materialize
+from cinetrail.sources.snapshot import materialize, new_release
 from cinetrail.sources.tables import read_all, read_raw
 from cinetrail.streaming import rating_stream
 
@@ -274,7 +274,15 @@ def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return load.load_with_quarantine(spark, folder, scratch_path(spark, "quarantine-load"))
+    """Quarantine load; once complete it replaces the one before."""
+    with new_release(spark, stored_path(spark, "quarantine-load", folder)) as out:
+        return load.load_with_quarantine(spark, folder, out)
+
+
+def import_csv_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine load of nine comma-separated files ``<table>.csv``; once complete it replaces the one before."""
+    with new_release(spark, stored_path(spark, "csv-delivery", folder)) as out:
+        return load.import_csv_delivery(spark, folder, out)
 
 
 def normalize_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,4 +377,6 @@ def ratings_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.full_refresh(spark, folder, scratch_path(spark, "full-refresh"))
+    """Load and rebuild everything; once complete the run replaces the one before."""
+    with new_release(spark, stored_path(spark, "full-refresh", folder)) as out:
+        return refresh.full_refresh(spark, folder, out)

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetrail.functions.columns import epoch_to_utc, rating_decimal
+from cinetrail.operators.cleaning import clean_columns
 from cinetrail.operators.integrity import KEYS, REFERENCES, domain_rules, required_columns
 from cinetrail.operators.joins import fits_broadcast
 from cinetrail.operators.row_ids import assign_row_ids, ratings_order
 from cinetrail.schemas import TABLE_ORDER
-from cinetrail.sources.tables import read_all
+from cinetrail.session import stage_table
+from cinetrail.sources.tables import read_all, read_all_csv
 
 REASONS = "reasons"
 
@@ -42,14 +44,15 @@ def _row_checks(name: str, df: DataFrame) -> list[Column]:
     return checks
 
 
-def _flag_duplicate_keys(name: str, df: DataFrame) -> tuple[DataFrame, list[Column]]:
+def _flag_duplicate_keys(name: str, df: DataFrame, sound: Column) -> tuple[DataFrame, list[Column]]:
+    """Check (b). A sound row's key must be shared by another sound row, any other row's by any row."""
     checks = []
     for n, key in enumerate(KEYS.get(name, [])):
         flag = f"_dup{n}"
-        dups = (df.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).select(*key, F.lit(True).alias(flag)))
+        dups = (df.dropna(subset=key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(sound).alias("_sound"))
+                .filter(F.col("_n") > 1).select(*key, (F.col("_sound") > 1).alias(flag)))
         df = df.join(dups, key, "left")
-        checks.append(F.when(F.col(flag), F.lit("key:" + ",".join(key))))
+        checks.append(F.when(F.col(flag) | (F.col(flag).isNotNull() & ~sound), F.lit("key:" + ",".join(key))))
     return df, checks
 
 
@@ -61,24 +64,30 @@ def _flag_orphans(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> tu
         flag = f"_ref{n}"
         keys = (parents[parent].select(F.col(pcol).alias(ccol)).filter(F.col(ccol).isNotNull()).distinct()
                 .withColumn(flag, F.lit(True)))
-        if fits_broadcast(keys):
+        if fits_broadcast(parents[parent]):
             keys = F.broadcast(keys)
         df = df.join(keys, ccol, "left")
         checks.append(F.when(F.col(ccol).isNotNull() & F.col(flag).isNull(), F.lit(f"ref:{ccol}->{parent}")))
     return df, checks
 
 
-def _with_reasons(df: DataFrame, columns: list[str], checks: list[Column]) -> DataFrame:
-    reasons = F.filter(F.array(*checks), lambda r: r.isNotNull()) if checks else F.array().cast("array<string>")
-    return df.select(*columns, reasons.alias(REASONS))
+def _failed(checks: list[Column]) -> Column:
+    if not checks:
+        return F.array().cast("array<string>")
+    return F.filter(F.array(*checks), lambda r: r.isNotNull())
 
 
-def checked_table(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """All rows of a raw table with ``reasons``, the list of failed checks."""
-    cols = df.columns
-    flagged, key_checks = _flag_duplicate_keys(name, df)
+def checked_table(name: str, df: DataFrame, parents: dict[str, DataFrame], by_stage: bool = False) -> DataFrame:
+    """All rows of a raw table with ``reasons``, the list of failed checks.
+
+    With ``by_stage``, a row that passes checks (a) and (d) fails its key check
+    only against other such rows.
+    """
+    row_checks = _row_checks(name, df)
+    sound = F.size("_row_reasons") == 0 if by_stage else F.lit(True)
+    flagged, key_checks = _flag_duplicate_keys(name, df.withColumn("_row_reasons", _failed(row_checks)), sound)
     flagged, ref_checks = _flag_orphans(name, flagged, parents)
-    return _with_reasons(flagged, cols, _row_checks(name, df) + key_checks + ref_checks)
+    return flagged.select(*df.columns, F.concat("_row_reasons", _failed(key_checks + ref_checks)).alias(REASONS))
 
 
 def typed_table(name: str, df: DataFrame) -> DataFrame:
@@ -127,40 +136,47 @@ def load_dataset(spark: SparkSession, raw_folder: str, out_folder: str) -> DataF
 
 
 def load_with_quarantine(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFrame:
+    """``quarantine_load`` of the Parquet tables in ``raw_folder``."""
+    return quarantine_load(read_all(spark, raw_folder), out_folder)
+
+
+def import_csv_delivery(spark: SparkSession, csv_folder: str, out_folder: str, sep: str = ",",
+                        encoding: str = "UTF-8") -> DataFrame:
+    """``quarantine_load`` of a delivery of nine headered files ``<table>.csv``.
+
+    Movies lose a '.0' that ends a number, so that the year '1995.0' is valid.
+    The delivered files stay as they are. A missing file is an error.
+    """
+    raw = read_all_csv(spark, csv_folder, sep, encoding)
+    return quarantine_load(raw | {"movies": clean_columns(raw["movies"])}, out_folder)
+
+
+def quarantine_load(raw: dict[str, DataFrame], out_folder: str) -> DataFrame:
     """Quarantine load: ``table_name, n_rows, n_repeats, n_quarantined, n_kept``.
 
     Kept rows go to ``<out_folder>/tables/<table>`` as typed tables and failing
-    rows, with ``table_name`` and ``reasons``, to ``<out_folder>/quarantine/<table>``.
-    Every output is replaced, so a rerun gives the same result.
+    rows, with ``table_name`` and all ``reasons``, to ``<out_folder>/quarantine/<table>``.
     """
-    raw = read_all(spark, raw_folder)
-    kept_raw: dict[str, DataFrame] = {}
+    kept: dict[str, DataFrame] = {}
     stats = []
     for name in TABLE_ORDER:
         df = raw[name]
-        cols = df.columns
-        deduped = df if name == "ratings" else df.distinct()
-        # (a) and (d) first; keys are then judged among the rows that passed them.
-        first = _with_reasons(deduped, cols, _row_checks(name, deduped))
-        passed = first.filter(F.size(REASONS) == 0).select(*cols)
-        flagged, key_checks = _flag_duplicate_keys(name, passed)
-        flagged, ref_checks = _flag_orphans(name, flagged, kept_raw)
-        second = _with_reasons(flagged, cols, key_checks + ref_checks)
-        bad = first.filter(F.size(REASONS) > 0).unionByName(second.filter(F.size(REASONS) > 0))
-        bad.select(F.lit(name).alias("table_name"), *cols, REASONS) \
-           .write.mode("overwrite").parquet(f"{out_folder}/quarantine/{name}")
-        kept_path = f"{out_folder}/raw_kept/{name}"
-        second.filter(F.size(REASONS) == 0).select(*cols).write.mode("overwrite").parquet(kept_path)
-        kept_raw[name] = spark.read.parquet(kept_path)
-        typed_table(name, kept_raw[name]).write.mode("overwrite").parquet(f"{out_folder}/tables/{name}")
-        n_rows = df.count()
-        n_unique = n_rows if name == "ratings" else deduped.count()
-        n_kept = kept_raw[name].count()
-        stats.append((name, n_rows, n_rows - n_unique, n_unique - n_kept, n_kept))
-    return spark.createDataFrame(stats, "table_name string, n_rows bigint, n_repeats bigint, "
-                                        "n_quarantined bigint, n_kept bigint")
+        copies = F.count(F.lit(1)).alias("_copies")
+        distinct = df.withColumn("_copies", F.lit(1)) if name == "ratings" else df.groupBy(*df.columns).agg(copies)
+        # Each table is read and judged once; all that follows reads the stored verdicts.
+        checked = stage_table(checked_table(name, distinct, kept, by_stage=True), f"checked-{name}")
+        good = F.size(REASONS) == 0
+        kept[name] = checked.filter(good).select(*df.columns)
+        typed_table(name, kept[name]).write.mode("overwrite").parquet(f"{out_folder}/tables/{name}")
+        (checked.filter(~good).select(F.lit(name).alias("table_name"), *df.columns, REASONS)
+         .write.mode("overwrite").parquet(f"{out_folder}/quarantine/{name}"))
+        n_rows, n_distinct, n_kept = checked.agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1)),
+                                                 F.count_if(good)).first()
+        stats.append((name, n_rows, n_rows - n_distinct, n_distinct - n_kept, n_kept))
+    return checked.sparkSession.createDataFrame(
+        stats, "table_name string, n_rows bigint, n_repeats bigint, n_quarantined bigint, n_kept bigint")
 
 
 def read_typed(spark: SparkSession, out_folder: str) -> dict[str, DataFrame]:
-    """The typed tables written by ``load_with_quarantine``."""
+    """The typed tables written by a quarantine load."""
     return {name: spark.read.parquet(f"{out_folder}/tables/{name}") for name in TABLE_ORDER}

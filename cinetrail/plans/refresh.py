@@ -1,9 +1,9 @@
 """Full refresh: load with quarantine, rebuild every result, export the list.
 
-Each run writes into a new run folder below ``out_root``: the loaded tables,
-the transition-model snapshot, the three result tables and the CSV export.
-A failed run leaves no ``_SUCCESS`` marker on unfinished outputs, and a rerun
-starts over in a fresh folder, so later readers never mix two runs.
+Each run fills a folder of its own with the loaded tables, the transition-model
+snapshot, the three result tables and the CSV export. Given a folder from
+``new_release``, the run replaces the one before for readers only when it is
+complete, and they never mix two runs.
 """
 
 from __future__ import annotations

@@ -21,6 +21,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; fails if there is one."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -10,20 +10,37 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetrail.sources.files import exists, list_dirs
+from cinetrail.sources.files import create_empty, exists, list_dirs
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return [d for d in list_dirs(spark, path) if d.startswith("version=")]
 
 
+def _new_version(path: str) -> str:
+    return f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+@contextmanager
+def new_release(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new version folder for several outputs that belong together.
+
+    It becomes the current version when the block ends; after an error readers
+    keep the one before.
+    """
+    target = _new_version(path)
+    yield target
+    create_empty(spark, f"{target}/_SUCCESS")
+
+
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as the newest version of the snapshot at ``path``."""
-    version = f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{version}"
+    target = _new_version(path)
     df.write.mode("errorifexists").parquet(target)
     return target
 

@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from cinetrail.operators import integrity
 from cinetrail.plans import load
+from cinetrail.sources import snapshot
+from cinetrail.sources.csv_io import write_csv
 from tests import fixtures
 
 
@@ -91,3 +93,42 @@ def test_quarantine_load_counts_and_orphans(spark, scratch):
     assert ratings.n_repeats == 0 and ratings.n_quarantined == 3
     q = spark.read.parquet(f"{scratch}/out/quarantine/ratings")
     assert q.filter(F.array_contains("reasons", "ref:movieId->movies")).count() == 3
+
+
+def test_quarantine_names_every_failed_check(spark, scratch):
+    _write_raw(spark, f"{scratch}/raw", ratings=fixtures.RATINGS + [(1, 99, None, 400)],
+               movies=fixtures.MOVIES + [(10, None, "1999")])
+    load.load_with_quarantine(spark, f"{scratch}/raw", f"{scratch}/out")
+    ratings = spark.read.parquet(f"{scratch}/out/quarantine/ratings").collect()
+    assert [sorted(r.reasons) for r in ratings] == [["null:rating", "ref:movieId->movies"]]
+    # The movie without title shares the key of a sound movie, which stays.
+    movies = spark.read.parquet(f"{scratch}/out/quarantine/movies").collect()
+    assert [sorted(r.reasons) for r in movies] == [["key:movie_id", "null:title"]]
+
+
+def test_csv_delivery_loads_alike_with_either_separator(spark, scratch):
+    movies = fixtures.MOVIES + [(60, 'Line\nbreak; "quoted", é', "1995.0"), (61, " NA ", "x"), (62, "", None)]
+    results = []
+    for name, sep in (("comma", ","), ("semicolon", ";")):
+        for table, df in fixtures.tables(spark, movies=movies).items():
+            write_csv(df, f"{scratch}/{name}/{table}.csv", sep)
+        counts = load.import_csv_delivery(spark, f"{scratch}/{name}", f"{scratch}/{name}-out", sep)
+        tables = load.read_typed(spark, f"{scratch}/{name}-out")
+        results.append((_collect(counts), {t: sorted(map(repr, df.collect())) for t, df in tables.items()}))
+        kept = {r.movie_id: (r.title, r.release_year) for r in tables["movies"].collect()}
+        assert kept[60] == ('Line\nbreak; "quoted", é', 1995) and kept[62] == ("", None) and 61 not in kept
+    assert results[0] == results[1]
+    with pytest.raises(FileNotFoundError):
+        load.import_csv_delivery(spark, f"{scratch}/none", f"{scratch}/none-out")
+
+
+def test_failed_release_leaves_the_earlier_one(spark, scratch):
+    with snapshot.new_release(spark, f"{scratch}/r") as first:
+        spark.range(1).write.parquet(f"{first}/t")
+    with pytest.raises(ValueError), snapshot.new_release(spark, f"{scratch}/r") as second:
+        spark.range(2).write.parquet(f"{second}/t")
+        raise ValueError
+    assert snapshot.current_version(spark, f"{scratch}/r") == first
+    with snapshot.new_release(spark, f"{scratch}/r") as third:
+        spark.range(3).write.parquet(f"{third}/t")
+    assert snapshot.current_version(spark, f"{scratch}/r") == third
