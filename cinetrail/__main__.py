@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of raw tables and write its result.
 
-    python -m cinetrail <job> <raw-folder> <output-path> [--format parquet|csv]
+    python -m cinetrail <job> <raw-folder> <output-path> [--format parquet|csv] [--user-id ID]
 
 ``spark-submit run_job.py`` takes the same arguments. The session comes from the submitting environment (master,
 ``spark.checkpoint.dir`` and resources are set there).
@@ -26,9 +26,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("raw_folder")
     parser.add_argument("output")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--user-id", type=int, help="user of a one-user report")
     args = parser.parse_args(argv)
-    spark = build_session()
-    result = available_jobs()[args.job](spark, args.raw_folder)
+    job = available_jobs()[args.job]
+    chosen = {} if args.user_id is None else {"user_id": args.user_id}
+    if chosen and "user_id" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --user-id")
+    result = job(build_session(), args.raw_folder, **chosen)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)

@@ -16,7 +16,7 @@ from cinetrail.operators import (approx, cleaning, convert, factorization, graph
 from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
-from cinetrail.plans import evaluation, load, recommend, refresh
+from cinetrail.plans import evaluation, feed, load, recommend, refresh, stored_reports
 from cinetrail.session import scratch_path, stage_table, stored_path
 from cinetrail.sources import csv_io
 from cinetrail.sources.snapshot import materialize, new_release
@@ -142,8 +142,8 @@ def score_rank_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.score_rank_matrix(_sequential_titled(spark, folder), 50, 10)
 
 
-def user_top_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.user_top_recommendations(label_recommendations(spark, folder))
+def user_top_recommendations(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
+    return reports.user_top_recommendations(label_recommendations(spark, folder), user_id)
 
 
 def rank1_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,8 +187,8 @@ def release_year_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return reports.release_year_histogram(rows, 20)
 
 
-def compare_recommenders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.compare_recommenders(_sequential_titled(spark, folder), _tag_titled(spark, folder), 100)
+def compare_recommenders(spark: SparkSession, folder: str, user_id: int = 100) -> DataFrame:
+    return reports.compare_recommenders(_sequential_titled(spark, folder), _tag_titled(spark, folder), user_id)
 
 
 def compare_recommenders_all_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +196,25 @@ def compare_recommenders_all_users(spark: SparkSession, folder: str) -> DataFram
                                         None)
 
 
+def refresh_reports(spark: SparkSession, folder: str, user_id: int | None = None, rebuild: bool = True) -> DataFrame:
+    """Store the three results, then write ten reports from them; returns the rows of each.
+
+    With ``rebuild=False`` the reports come from the results that an earlier run stored.
+    """
+    results = stored_path(spark, "results", folder)
+    if rebuild:
+        stored_reports.store_results(read_all(spark, folder), results)
+    return stored_reports.write_reports(stored_reports.read_results(spark, results), _t(spark, folder, "movies"),
+                                        stored_path(spark, "reports", folder), user_id)
+
+
+def recommendation_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unseen movies per registered user, stored in user order so that one list is read alone."""
+    rows = feed.recommendation_feed(*[_t(spark, folder, name) for name in ("users", "ratings", "movies", "genome_scores")])
+    in_order = rows.repartitionByRange("user_id").sortWithinPartitions("user_id", "position")
+    return materialize(in_order, stored_path(spark, "feed", folder))
+
+
 # --- export and snapshots ---------------------------------------------------
 
 EXPORT_SCHEMA = StructType([StructField("user_id", LongType()), StructField("candidate_movie_id", LongType()),
