@@ -23,18 +23,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_copies(docs).filter(~F.col("kept")))
+    rows = _numbered(docs)
+    copies = exact_dedup.exact_copies(rows, id_col="_row").filter(~F.col("kept"))
+    return _without(rows, copies.select("doc_id._number"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicates(docs)
-    return _without(docs, groups.filter(F.col("doc_id") != F.col("component_id")))
+    rows = _numbered(docs)
+    groups = simhash_dedup.near_duplicates(rows, id_col="_row")
+    return _without(rows, groups.filter(F.col("doc_id._number") != F.col("component_id._number"))
+                    .select("doc_id._number"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    return _without(docs, decontaminate.benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _numbered(docs)
+    found = decontaminate.benchmark_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col="_row._number")
+    return _without(rows, found.select(F.col("doc_id").alias("_number")).distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +48,19 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.packed_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``_row`` that is unique even where ids repeat or are null.
+
+    It sorts like the id, null ids last. Stored, so that the numbers stay fixed.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("_no_id"), F.col("doc_id").alias("_id"),
+                   F.monotonically_increasing_id().alias("_number"))
+    return stage_table(docs.withColumn("_row", row), "numbered-documents")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered documents but those whose ``_number`` is in ``dropped``."""
+    return rows.join(dropped, F.col("_row._number") == F.col("_number"), "left_anti").drop("_row")
 
 
 STAGES = [

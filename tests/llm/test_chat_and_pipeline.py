@@ -34,3 +34,20 @@ def test_stages_work_on_what_is_left(spark, data_root):
     assert left == sorted(left, reverse=True) and 0 < left[-1] < left[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == left[-1]
+
+
+def test_stages_decide_by_row_where_ids_repeat_or_are_missing(spark, scratch):
+    # Made-up texts; "leak" stands in the benchmark.
+    one, two, leak = (" ".join(f"{name}{i}" for i in range(40)) for name in ("stone", "river", "cloud"))
+    rows = [(1, one), (1, one), (2, two), (2, leak), (None, two), (None, two), (None, leak), (3, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(7, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+
+    def left(stage, table=docs):
+        return sorted(((r.doc_id, r.text) for r in stage(spark, table, scratch).collect()), key=str)
+
+    distinct = sorted([(1, one), (2, two), (2, leak), (3, "alone")], key=str)
+    assert left(corpus_pipeline.drop_exact_copies) == distinct
+    assert left(corpus_pipeline.drop_near_copies) == distinct
+    assert left(corpus_pipeline.drop_near_copies, docs.filter("doc_id is null")) == [(None, leak), (None, two)]
+    assert left(corpus_pipeline.drop_contaminated) == sorted((r for r in rows if r[1] != leak), key=str)
