@@ -27,7 +27,9 @@ def split_words(text: str) -> list[str] | None:
     None where the text has white space beyond ASCII.
     """
     solid = len("".join(text.split()))  # split() takes every kind of white space
-    if solid == len(text) - text.count(" ") - text.count("\n") and "  " not in text and " \n" not in text:
+    # Line feeds in a row can share a token, so they must not be parted.
+    if (solid == len(text) - text.count(" ") - text.count("\n")
+            and "  " not in text and " \n" not in text and "\n\n" not in text):
         return text.replace("\n", " \n").split(" ")
     if solid != len(text) - sum(map(text.count, ASCII_SPACE)):
         return None

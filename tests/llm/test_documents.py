@@ -137,7 +137,8 @@ def test_benchmark_passages(spark, documents, nothing):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_word_wise_encoding_equals_the_tokenizer(plain, name):
     path = jobs.tokenizer_path(name)
-    texts = [*plain.values(), "  a   b\n  c., \t", "a \nb \tc.", "e" + chr(0x301) + ". a", chr(0x130) + ". b", ".,"]
+    texts = [*plain.values(), "  a   b\n  c., \t", "a \nb \tc.", "e" + chr(0x301) + ". a", chr(0x130) + ". b", ".,",
+             "a\n\n", "a\n\n\nb", "a\n\n b", "a\n\nb"]
     want = [np.array(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert encode.TextEncoder(path, most_words=50).encode(texts) == want
 
