@@ -28,6 +28,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&#[xX]([0-9A-Fa-f]{1,6});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 
 # Most bytes that one compressed layer may unfold to, against decompression bombs.
 MOST_BYTES = 64 << 20
@@ -102,12 +103,38 @@ def _unwrapped(layer: Layer) -> Iterator[Layer]:
     for pattern, decode in ((_PERCENT, _percent), (_ESCAPE, _escape)):
         if (plain := _replaced(layer, pattern, decode)) is not None:
             yield plain
-    for match in _BASE64.finditer(layer.text):
-        body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for body, start, end in _base64_bodies(layer.text):
+        body = body.rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 != 1:
             plain = _text(base64.b64decode(body + "=" * (-len(body) % 4)))
             if plain is not None:
-                yield Layer(plain, layer.span(*match.span()))
+                yield Layer(plain, layer.span(start, end))
+
+
+def _base64_bodies(text: str) -> Iterator[tuple[str, int, int]]:
+    """Base64 runs with their start and end: each line alone, and wrapped lines joined.
+
+    Lines are wrapped where they are equally long; the last may be shorter. What
+    follows the full lines may also be an ordinary word, so they are joined
+    without it, too.
+    """
+    joined = 0
+    for match in _BASE64.finditer(text):
+        yield match[0], *match.span()
+        if match.start() < joined:
+            continue
+        lines, end, width = [match[0]], match.end(), len(match[0])
+        while not lines[-1].endswith("=") and (line := _NEXT_LINE.match(text, end)) and len(line[1]) <= width:
+            if len(line[1]) < width or line[1].endswith("="):
+                if len(lines) > 1:
+                    yield "".join(lines), match.start(), end
+                yield "".join(lines) + line[1], match.start(), line.end()
+                break
+            lines.append(line[1])
+            end = joined = line.end()
+        else:
+            if len(lines) > 1:
+                yield "".join(lines), match.start(), end
 
 
 def scan(text: str) -> list[tuple[str, int, int, bool]]:

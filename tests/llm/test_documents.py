@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out labels, on small rows with odd cases."""
 
+import base64
 import hashlib
 import os
 import random
@@ -186,7 +187,6 @@ def test_token_files(documents, plain, nothing, scratch):
 
 def test_secrets_under_encodings(spark, nothing):
     # Made-up credentials, plain and wrapped.
-    import base64
     import gzip
     import urllib.parse
     secret = 'api_key: "A1b2C3d4E5"'
@@ -203,6 +203,19 @@ def test_secrets_under_encodings(spark, nothing):
     assert secret_scan.find_secrets(nothing).count() == 0
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n  "])
+def test_secrets_in_wrapped_base64(line_break):
+    # Made-up settings and credential.
+    rng = random.Random(3)
+    settings = "".join(f"option{i} = {rng.random()}\n" for i in range(20)) + 'api_key: "A1b2C3d4E5"\n'
+    for data in (zlib.compress(settings.encode()), settings.encode()):
+        body = base64.b64encode(data).decode()
+        for width in (64, 76):
+            text = line_break.join(body[i:i + width] for i in range(0, len(body), width))
+            for after in ("", "\nthen more"):
+                assert ("assign", 0, len(text), True) in secret_scan.scan(text + after)
+
+
 def test_pseudonyms_keep_formats_and_links(spark, nothing):
     # Made-up personal data.
     key = b"test key"
