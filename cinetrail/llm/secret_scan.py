@@ -86,17 +86,16 @@ def _escape(match: re.Match) -> str | None:
 
 
 def _text(data: bytes) -> str | None:
-    """``data`` as readable text, unpacked first where it is compressed; else None."""
+    """``data`` as text, unpacked first where it is compressed; None where it is not UTF-8."""
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
             data = zlib.decompressobj(47).decompress(data, MOST_BYTES)  # 47: zlib or gzip header
         except zlib.error:
             pass
     try:
-        text = data.decode()
+        return data.decode() or None
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:

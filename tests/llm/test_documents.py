@@ -216,6 +216,15 @@ def test_secrets_in_wrapped_base64(line_break):
                 assert ("assign", 0, len(text), True) in secret_scan.scan(text + after)
 
 
+@pytest.mark.parametrize("code", [0xA0, 0x3000, 0xFEFF, 0x200D, 0x0C, 0x00])
+def test_secrets_beside_characters_that_do_not_print(code):
+    # Made-up credential.
+    data = f'{chr(code)} api_key: "A1b2C3d4E5"'.encode()
+    for packed in (data, zlib.compress(data)):
+        text = base64.b64encode(packed).decode()
+        assert secret_scan.scan(text) == [("assign", 0, len(text), True)]
+
+
 def test_pseudonyms_keep_formats_and_links(spark, nothing):
     # Made-up personal data.
     key = b"test key"
