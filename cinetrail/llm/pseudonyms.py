@@ -32,6 +32,9 @@ _PATTERNS = {
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in _PATTERNS.items()))
+# Sizes of the digit groups in which card numbers are usually written.
+_CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3)}
+_GROUPS = re.compile(r"\d+(?:[ -]\d+)*")
 _HINT = re.compile(r"@|\d[\d .()-]{6,}")
 
 
@@ -145,20 +148,62 @@ def _is_social(value: str) -> bool:
     return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
 
 
+def _number_span(groups: str, matched: int) -> tuple[int, int]:
+    """Where the card or account number stands among digit groups, of which ``matched`` characters look like one.
+
+    A group that is long enough stands alone. Otherwise whole groups with a valid
+    check digit count, first those in usual sizes, which may go on behind the match.
+    Without any, all that matched is one number.
+    """
+    spans = [group.span() for group in re.finditer(r"\d+", groups)]
+    found = []
+    for i, (start, _) in enumerate(spans):
+        sizes = []
+        for low, end in spans[i:]:
+            sizes.append(end - low)
+            total = sum(sizes)
+            if start >= matched or total > 19:
+                break
+            usual = tuple(sizes) in _CARD_GROUPS
+            if total < 13 or (end > matched and not usual):
+                continue
+            digits = re.sub(r"\D", "", groups[start:end])
+            if len(sizes) == 1 or luhn_digit(digits[:-1]) == digits[-1]:
+                found.append((len(sizes) > 1, not usual, total if usual else -total, start, end))
+    return min(found)[-2:] if found else (0, matched)
+
+
+def _card(text: str, match: re.Match, key: bytes, reverse: bool) -> tuple[int, int, str]:
+    """Start, end and pseudonym of the number in a match, without short numbers beside it."""
+    groups, matched = _GROUPS.match(text, match.start())[0], len(match[0])
+    if sum(map(str.isdigit, groups)) >= 26:  # room for two numbers: the next one is not touched
+        groups = match[0]
+    start, end = _number_span(groups, matched)
+    new = groups[start:end]
+    while True:  # moved on until it is found in the same place, so that it can be reversed
+        new = _pseudonym("card", new, key, reverse)
+        if _number_span(groups[:start] + new + groups[end:], matched) == (start, end):
+            return match.start() + start, match.start() + end, new
+
+
 def replace_values(text: str, key: bytes, reverse: bool = False) -> tuple[str, list[str]]:
     """``text`` with all personal values replaced, and the kinds of the values in order."""
     if not _HINT.search(text):
         return text, []
-    kinds = []
-
-    def change(match: re.Match) -> str:
-        new = _pseudonym(match.lastgroup, match[0], key, reverse)
+    parts, kinds, at = [], [], 0
+    while match := _ANY.search(text, at):
+        if match.lastgroup == "card":
+            start, end, new = _card(text, match, key, reverse)
+        else:
+            start, end = match.span()
+            new = _pseudonym(match.lastgroup, match[0], key, reverse)
         if new is None:
-            return match[0]
-        kinds.append(match.lastgroup)
-        return new
-
-    return _ANY.sub(change, text), kinds
+            new = match[0]
+        else:
+            kinds.append(match.lastgroup)
+        parts += [text[at:start], new]
+        at = end
+    return "".join(parts) + text[at:], kinds
 
 
 def pseudonymized(documents: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

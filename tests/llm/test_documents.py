@@ -242,6 +242,19 @@ def test_pseudonyms_keep_formats_and_links(spark, nothing):
     assert pseudonyms.pseudonymized(nothing, key).count() == 0
 
 
+@pytest.mark.parametrize("card", ["4111111111111111", "4111 1111 1111 1111"])
+@pytest.mark.parametrize("before, after", [("", " 12 items"), ("room 12 ", ""), ("20240229 ", ""), ("2024 ", " 7"),
+                                           ("", " 2024-02-29")])
+def test_card_keeps_its_pseudonym_beside_other_numbers(card, before, after):
+    # Made-up card number.
+    key = b"test key"
+    alone = pseudonyms.replace_values(card, key)[0]
+    new, kinds = pseudonyms.replace_values(before + card + after, key)
+    assert new.startswith(before + alone) and kinds[0] == "card"
+    assert new == before + alone + pseudonyms.replace_values(after, key)[0]
+    assert pseudonyms.replace_values(new, key, reverse=True)[0] == before + card + after
+
+
 def test_quality_on_held_out_labels(spark, data_root, nothing):
     folder = os.path.join(data_root, "sf0.1")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
