@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetrail.llm import (decontaminate, exact_dedup, packing, pseudonyms, quality, secret_scan, simhash_dedup,
-                           substring_dedup, token_files)
+from cinetrail.llm import (byte_bpe, decontaminate, exact_dedup, lexical_search, packing, pseudonyms, quality,
+                           secret_scan, simhash_dedup, substring_dedup, token_files)
 from cinetrail.llm.common import read_table
 from cinetrail.session import scratch_path
 
@@ -87,3 +87,17 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document, and whether it stays."""
     return exact_dedup.exact_copies(read_table(spark, folder, "documents"))
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Token count of every document under a rank-file vocabulary, with digests of its ids and of the text decoded from them."""
+    ranks_file = ranks_file or tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks_file)
+    return byte_bpe.decode_documents(encoded, ranks_file).select(
+        "doc_id", (F.octet_length("ids") / byte_bpe.ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
