@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cinetrail.operators import (approx, cleaning, convert, factorization, graph, integrity, lateness, ranking,
-                                 rating_scale, reports, row_ids, sequence, vocabulary)
+                                 rating_scale, reports, row_ids, sequence, similar, vocabulary)
 from cinetrail.operators import genres as genre_ops
 from cinetrail.operators import tags as tag_ops
 from cinetrail.operators.history import rating_events
@@ -351,6 +351,10 @@ def session_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sequence.session_transition_counts(_t(spark, folder, "ratings"))
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.similar_movies(_t(spark, folder, "ratings"))
+
+
 def rating_scale_shift(spark: SparkSession, folder: str) -> DataFrame:
     return rating_scale.rating_scale_shift(_t(spark, folder, "ratings"))
 

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetrail.sources.files import create_empty, exists, list_dirs
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all version folders, unfinished ones too, oldest first."""
     return [d for d in list_dirs(spark, path) if d.startswith("version=")]
 
 
-def _new_version(path: str) -> str:
+def new_version(path: str) -> str:
+    """A fresh folder name that sorts behind all earlier versions."""
     return f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -33,14 +35,14 @@ def new_release(spark: SparkSession, path: str) -> Iterator[str]:
     It becomes the current version when the block ends; after an error readers
     keep the one before.
     """
-    target = _new_version(path)
+    target = new_version(path)
     yield target
     create_empty(spark, f"{target}/_SUCCESS")
 
 
 def write_snapshot(df: DataFrame, path: str) -> str:
     """Write ``df`` as the newest version of the snapshot at ``path``."""
-    target = _new_version(path)
+    target = new_version(path)
     df.write.mode("errorifexists").parquet(target)
     return target
 
@@ -48,7 +50,7 @@ def write_snapshot(df: DataFrame, path: str) -> str:
 def current_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest committed version, or None."""
     base = path.rstrip("/")
-    for name in reversed(_versions(spark, base)):
+    for name in reversed(versions(spark, base)):
         if exists(spark, f"{base}/{name}/_SUCCESS"):
             return f"{base}/{name}"
     return None
