@@ -121,25 +121,59 @@ def next_movie_recommendations(ratings: DataFrame, movies: DataFrame, n_seeds: i
 def ranked_tag_recommendations(ratings: DataFrame, genome_scores: DataFrame, k: int = 10,
                                min_rating: float = 4.0, max_user_id: int | None = 1000,
                                min_relevance: float = 0.8,
-                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                               broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                               slice_movies: int = 1024) -> DataFrame:
     """``user_id, candidate_movie_id, score, rank`` before the catalog join.
 
-    Strong rows within the broadcast limit are sent to every task; otherwise
-    each tag is spread over salted tasks and the sums are shuffled by user
-    and movie.
+    Movies are scored in slices, those with the highest possible score first: no user
+    can give a movie more than its strong relevances add up to. A user whose list
+    already beats the next slice needs no more of them. That ends the work early for
+    users with many liked tags, who share tags with nearly every movie; a user
+    with few tags has few movies to score. ``slice_movies`` is the size of the first
+    slice and doesn't change the result.
     """
     events = rating_events(ratings)
     likes = tag_ops.liked_movies(events, min_rating, max_user_id)
-    strong = tag_ops.strong_tags(genome_scores, min_relevance)
+    strong = tag_ops.strong_tags(genome_scores, min_relevance).withColumn("relevance", F.col("relevance").cast("double"))
     profile = tag_ops.user_tag_profile(likes, strong)
+    totals = stage_table(strong.groupBy("movie_id").agg(F.sum("relevance").alias("total")), "tag-totals")
+    if totals.count() <= slice_movies:
+        return _tag_slice_top_k(profile, strong, events, k, broadcast_rows)
+    spark = ratings.sparkSession
+    waiting = stage_table(profile, "tag-profiles")
+    held = done = spark.createDataFrame([], "user_id long, candidate_movie_id long, score double")
+    highest = float("inf")
+    while True:
+        left = totals.filter(F.col("total") < highest)
+        lowest = left.orderBy(F.desc("total")).limit(slice_movies).agg(F.min("total")).first()[0]
+        rows = strong.join(left.filter(F.col("total") >= lowest).select("movie_id"), "movie_id", "left_semi")
+        seen = events.join(waiting.select("user_id").distinct(), "user_id", "left_semi")
+        found = _tag_slice_top_k(waiting, rows, seen, k, broadcast_rows).drop("rank")
+        best = stage_table(top_k_per_user(held.unionByName(found), k), "tag-lists")
+        following = left.filter(F.col("total") < lowest).agg(F.max("total")).first()[0]
+        if following is None:
+            return top_k_per_user(done.unionByName(best.drop("rank")), k)
+        # Sums of the same values in another order may differ in their last digits.
+        settled = best.filter((F.col("rank") == k) & (F.col("score") > following * (1 + 1e-9))).select("user_id")
+        done = done.unionByName(best.join(settled, "user_id", "left_semi").drop("rank"))
+        held = best.join(settled, "user_id", "left_anti").drop("rank")
+        waiting = stage_table(waiting.join(settled, "user_id", "left_anti"), "tag-profiles")
+        highest, slice_movies = lowest, slice_movies * 4
+
+
+def _tag_slice_top_k(profile: DataFrame, strong: DataFrame, events: DataFrame, k: int, broadcast_rows: int) -> DataFrame:
+    """Each profile's k best unseen movies among those with the given strong rows.
+
+    Strong rows within the broadcast limit are sent to every task; otherwise each tag is
+    spread over salted tasks and the sums are shuffled by user and movie.
+    """
     if fits_broadcast(strong, broadcast_rows):
         # Profiles partitioned by user meet the broadcast strong rows where they
         # lie, so the fan-out is summed without a shuffle.
-        parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = int(profile.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fan = (profile.repartition(parts, "user_id")
                .join(F.broadcast(strong.select("tag_id", "movie_id", "relevance")), "tag_id")
-               .select("user_id", F.col("movie_id").alias("candidate_movie_id"),
-                       F.col("relevance").cast("double").alias("p")))
+               .select("user_id", F.col("movie_id").alias("candidate_movie_id"), F.col("relevance").alias("p")))
         return unseen_top_k_by_user(fan, events, k, parts)
     scores = tag_ops.tag_scores(profile, strong, broadcast_rows=0)
     return top_k_per_user(exclude_seen(scores, events), k)
