@@ -19,7 +19,7 @@ from cinetrail.operators.history import rating_events
 from cinetrail.plans import evaluation, feed, load, recommend, refresh, stored_reports
 from cinetrail.session import scratch_path, stage_table, stored_path
 from cinetrail.sources import csv_io
-from cinetrail.sources.snapshot import materialize, new_release
+from cinetrail.sources.snapshot import materialize, new_release, read_snapshot
 from cinetrail.sources.tables import read_all, read_raw
 from cinetrail.streaming import rating_stream
 
@@ -56,11 +56,19 @@ def recent_seeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
     ratings = _t(spark, folder, "ratings")
-    return sequence.sequence_scores(sequence.recent_seeds(ratings), recommend.transition_model(ratings))
+    return sequence.sequence_scores(stage_table(sequence.recent_seeds(ratings), "seeds"),
+                                    stage_table(recommend.transition_model(ratings), "transition-model"))
 
 
-def next_movie_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return recommend.next_movie_recommendations(_t(spark, folder, "ratings"), _t(spark, folder, "movies"))
+def next_movie_recommendations(spark: SparkSession, folder: str, rebuild_model: bool = True) -> DataFrame:
+    """Every user's next movies; the transition model stays stored as a snapshot of its own.
+
+    With ``rebuild_model=False`` the model comes from the snapshot that an earlier run of this
+    job or of ``materialize_transition_model`` left for the folder.
+    """
+    path = stored_path(spark, "transition-model", folder)
+    stored = {"model_path": path} if rebuild_model else {"probabilities": read_snapshot(spark, path)}
+    return recommend.next_movie_recommendations(_t(spark, folder, "ratings"), _t(spark, folder, "movies"), **stored)
 
 
 # --- genre affinity ---------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinetrail.operators.history import (USER_KEYS, _UK, _UN, as_utc_timestamp, expand_positions,
                                          positioned_keys, rating_events, user_from_keys, weighted_pairs)
+from cinetrail.operators.joins import DEFAULT_TASK_ROWS, balanced_join
 from cinetrail.operators.ranking import top_k_per_user
 
 
@@ -105,14 +106,15 @@ def seeds_from_keys(keys: DataFrame, n_seeds: int = 2, with_rows: bool = False)
             .select("user_id", "i", (F.col("user_rows") - F.col("pos") + 1).cast("long").alias("rpos"), *extra))
 
 
-def sequence_scores(seeds: DataFrame, probabilities: DataFrame) -> DataFrame:
+def sequence_scores(seeds: DataFrame, probabilities: DataFrame, task_rows: int = DEFAULT_TASK_ROWS) -> DataFrame:
     """``user_id, candidate_movie_id, score``: P(j | seed) summed over seeds.
 
     A repeated seed counts twice. A popular seed movie joins many users with
-    many successors; adaptive execution splits such skewed join partitions,
-    and the per-(user, j) sum is pre-aggregated before its shuffle.
+    many successors, so its users are dealt over several tasks, each with a copy of
+    the successors; the per-(user, j) sum is pre-aggregated before its shuffle.
+    Both inputs should be stored tables.
     """
-    return (seeds.join(probabilities, "i")
+    return (balanced_join(seeds, probabilities, "i", ["user_id"], task_rows)
             .groupBy("user_id", F.col("j").alias("candidate_movie_id"))
             .agg(F.sum("p_ij").alias("score")))
 

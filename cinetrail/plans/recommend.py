@@ -19,6 +19,7 @@ from cinetrail.operators.ranking import (exclude_seen, order_by_user_rank, top_k
 from cinetrail.operators.sequence import (pruned_sequence_top_k, rank_successors, seeds_from_keys, sequence_scores,
                                           transition_probabilities)
 from cinetrail.session import stage_table
+from cinetrail.sources.snapshot import materialize
 
 
 def transition_model(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
@@ -32,11 +33,11 @@ def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int
                                     probabilities: DataFrame | None = None,
                                     chunk_days: int = 1,
                                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                                    prune: bool | None = None) -> DataFrame:
+                                    prune: bool | None = None, model_path: str | None = None) -> DataFrame:
     """``user_id, candidate_movie_id, score, rank`` before the catalog join.
 
-    Pass a stored transition model as ``probabilities`` to reuse it;
-    otherwise the model is built and stored so that its size is known.
+    Pass a stored transition model as ``probabilities`` to reuse it; otherwise the model
+    is built and stored, as the snapshot at ``model_path`` if later runs are to read it.
 
     With pruning each user scores only the first ``k + seen movies``
     successors of each seed, and keeps the list when a bound proves no other
@@ -45,8 +46,8 @@ def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int
     rows at least ``PRUNE_GAIN``-fold, as it does once catalogs are much
     longer than histories; both paths give the same lists. The full path joins seeds to the model:
     when the model fits the broadcast limit, seeds are partitioned by user and
-    the scored rows are summed without a shuffle; a larger model is joined by seed movie with a shuffle, where
-    adaptive execution splits popular seeds.
+    the scored rows are summed without a shuffle; a larger model is joined by seed movie
+    with a shuffle that deals out the users of popular seeds.
     """
     events = rating_events(ratings)
     keys = positioned_keys(events, chunk_days)
@@ -54,7 +55,8 @@ def ranked_sequence_recommendations(ratings: DataFrame, n_seeds: int = 2, k: int
         # Positions feed both the model and the seeds, so they are stored once.
         keys = stage_table(keys, "history-keys")
         counts = weighted_pairs(keys).groupBy("i", "j").agg(F.sum("w").alias("co_cnt"))
-        probabilities = stage_table(transition_probabilities(counts), "transition-model")
+        model = transition_probabilities(counts)
+        probabilities = materialize(model, model_path) if model_path else stage_table(model, "transition-model")
     seeds = stage_table(seeds_from_keys(keys, n_seeds, with_rows=True), "seeds")
     if prune is None:
         prune = _pruning_pays(seeds, probabilities, k)
@@ -108,12 +110,14 @@ def _full_sequence_top_k(seeds: DataFrame, probabilities: DataFrame, events: Dat
 
 def next_movie_recommendations(ratings: DataFrame, movies: DataFrame, n_seeds: int = 2, k: int = 10,
                                probabilities: DataFrame | None = None, chunk_days: int = 1,
-                               ordered: bool = True) -> DataFrame:
+                               ordered: bool = True, model_path: str | None = None) -> DataFrame:
     """Each user's top-k unseen next movies with titles, by user then rank.
 
+    ``probabilities`` and ``model_path`` are those of ``ranked_sequence_recommendations``.
+
     ``ordered=False`` skips the final global sort for callers that aggregate.
     """
-    ranked = ranked_sequence_recommendations(ratings, n_seeds, k, probabilities, chunk_days)
+    ranked = ranked_sequence_recommendations(ratings, n_seeds, k, probabilities, chunk_days, model_path=model_path)
     titled = with_movie_details(ranked, movies)
     return order_by_user_rank(titled) if ordered else titled
 
