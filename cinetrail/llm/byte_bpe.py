@@ -118,6 +118,29 @@ def split_text(text: str) -> Iterator[list[str]]:
         yield part
 
 
+class _PieceIds(dict):
+    """Ids of text pieces, found when first asked for; of too many, the older half stays."""
+
+    def __init__(self, ranks: dict[bytes, int], model):
+        super().__init__()
+        # A piece that stands in the vocabulary as a whole is one token, even if no merges lead to it.
+        self._whole = {piece: array("I", [rank]).tobytes() for piece, rank in ranks.items()}
+        self._ranks = sorted(ranks.values())
+        self._merge = model.encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= MOST_WORDS:  # frequent pieces come early
+            for old in list(itertools.islice(self, MOST_WORDS // 2, None)):
+                del self[old]
+        data = piece.encode()
+        ids = self._whole.get(data)
+        if ids is None:
+            places = self._merge(data.decode("latin-1").translate(_TO_LETTERS))
+            ids = array("I", map(self._ranks.__getitem__, places)).tobytes()
+        self[piece] = ids
+        return ids
+
+
 class ByteBpe:
     """Encodes texts to ranks as little-endian unsigned 32-bit integers, and decodes them."""
 
@@ -125,37 +148,13 @@ class ByteBpe:
         from sentencepiece import SentencePieceProcessor
         if missing := [b for b in range(256) if bytes([b]) not in ranks]:
             raise ValueError(f"the vocabulary lacks the bytes {missing}")
-        order = sorted(ranks, key=ranks.__getitem__)
-        self._ranks = [ranks[piece] for piece in order]
-        self._model = SentencePieceProcessor(model_proto=sentencepiece_model(order))
-        self._pieces = {rank: self._model.id_to_piece(place).translate(_TO_BYTES).encode("latin-1")
-                        for place, rank in enumerate(self._ranks)}
-        # A piece that stands in the vocabulary as a whole is one token, even if no merges lead to it.
-        self._whole = {piece: array("I", [rank]).tobytes() for piece, rank in ranks.items()}
-        self._known: dict[str, bytes] = {}
+        model = SentencePieceProcessor(model_proto=sentencepiece_model(sorted(ranks, key=ranks.__getitem__)))
+        self._ids = _PieceIds(ranks, model)
+        self._pieces = {rank: model.id_to_piece(place).translate(_TO_BYTES).encode("latin-1")
+                        for place, rank in enumerate(sorted(ranks.values()))}
 
     def encode(self, text: str) -> bytes:
-        parts = []
-        for pieces in split_text(text):
-            self._learn(set(pieces).difference(self._known))
-            parts.append(b"".join(map(self._known.__getitem__, pieces)))
-        return b"".join(parts)
-
-    def _learn(self, new: set[str]) -> None:
-        if len(self._known) > MOST_WORDS:
-            # Frequent pieces come early, so the oldest are the ones worth keeping.
-            rest = dict(itertools.islice(self._known.items(), MOST_WORDS // 2))
-            new |= self._known.keys() - rest.keys()
-            self._known = rest
-        merged = []
-        for piece in new:
-            data = piece.encode()
-            if (whole := self._whole.get(data)) is not None:
-                self._known[piece] = whole
-            else:
-                merged.append((piece, data.decode("latin-1").translate(_TO_LETTERS)))
-        for (piece, _), places in zip(merged, self._model.encode([letters for _, letters in merged], num_threads=1)):
-            self._known[piece] = array("I", map(self._ranks.__getitem__, places)).tobytes()
+        return b"".join([b"".join(map(self._ids.__getitem__, pieces)) for pieces in split_text(text)])
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._pieces.__getitem__, memoryview(ids).cast("I")))
