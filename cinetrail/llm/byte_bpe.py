@@ -25,7 +25,7 @@ from cinetrail.llm.common import id_and_text, map_batches, slices_by_size
 ID_BYTES = 4
 SLICE_BYTES = 4 << 20      # text encoded at once
 LONG_TEXT = 1 << 20        # longer texts are split piece by piece, not into one list
-MOST_WORDS = 1_000_000     # pieces whose ids a worker remembers
+MOST_WORDS = 600_000       # pieces whose ids a worker remembers
 
 # The published split pattern: contractions, then runs of letters, of numbers and of other
 # characters, each with one space before it, then white space.

@@ -23,7 +23,8 @@ FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 LAST_DAY = datetime.date(2099, 12, 31).toordinal()
 
 _PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    # Bounded as in the mail standard, so that long runs of letters take linear time.
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,63}",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -175,7 +176,8 @@ def _number_span(groups: str, matched: int) -> tuple[int, int]:
 
 def _card(text: str, match: re.Match, key: bytes, reverse: bool) -> tuple[int, int, str]:
     """Start, end and pseudonym of the number in a match, without short numbers beside it."""
-    groups, matched = _GROUPS.match(text, match.start())[0], len(match[0])
+    # 60 characters are enough to see whether a second number follows.
+    groups, matched = _GROUPS.match(text, match.start(), match.start() + 60)[0], len(match[0])
     if sum(map(str.isdigit, groups)) >= 26:  # room for two numbers: the next one is not touched
         groups = match[0]
     start, end = _number_span(groups, matched)

@@ -2,16 +2,23 @@
 
 A worklist starts with the text itself. Every layer is scanned, and what it
 holds in URL, Unicode, base64 or compressed form joins the list, until nothing
-new appears. Each layer knows where its characters stand in the text, so all
-findings come back as spans of the text.
+new appears. Compressed layers may be gzip, zlib, bzip2 or raw deflate. Each layer
+knows where its characters stand in the text, so all findings come back as spans of
+the text.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import bisect
+import bz2
+import codecs
+import hashlib
 import re
+import urllib.parse
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,23 +37,44 @@ _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#([0-9]{1,7});|&
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 
-# Most bytes that one compressed layer may unfold to, against decompression bombs.
-MOST_BYTES = 64 << 20
+# What binary data starts with in URL form: gzip, zlib and bzip2.
+_PACKED_URL = re.compile(r"(?:%1[Ff]%8[Bb]|x%(?:01|5[Ee]|9[Cc]|[Dd][Aa])|BZh[1-9]1AY%26SY)"
+                         r"(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~/-])*")
+_CONTROLS = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f]")
+
+# Compressed data is unfolded and scanned in pieces of so many bytes. Each starts with the end of
+# the one before, so a secret or a further layer up to that length is never cut.
+PIECE_BYTES = 16 << 20
+OVERLAP = 1 << 20
 
 
 class Layer:
-    """A decoded text; ``edges`` gives each character's span in the base text, or one span for all."""
+    """A decoded text and where its characters stand in the layer above.
+
+    ``runs`` holds, for each run of characters, its start here and its start and end
+    above; the end is -1 where text was copied as it is. Without runs, all of the text
+    stands for one span above.
+    """
 
-    def __init__(self, text: str, edges: list[tuple[int, int]] | tuple[int, int] | None = None):
-        self.text = text
-        self.edges = edges
+    def __init__(self, text: str, above: Layer | None = None, runs: tuple[array, array, array] | None = None,
+                 whole: tuple[int, int] = (0, 0)):
+        self.text, self.above, self._runs, self._whole = text, above, runs, whole
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        if self.edges is None:
-            return start, end
-        if isinstance(self.edges, tuple):
-            return self.edges
-        return self.edges[start][0], self.edges[end - 1][1]
+        """The span in the base text of some characters of this layer."""
+        layer = self
+        while layer.above is not None:
+            start, end = layer._span_above(start, end)
+            layer = layer.above
+        return start, end
+
+    def _span_above(self, start: int, end: int) -> tuple[int, int]:
+        if self._runs is None:
+            return self._whole
+        here, starts, ends = self._runs
+        first, last = bisect.bisect_right(here, start) - 1, bisect.bisect_right(here, end - 1) - 1
+        return (starts[first] + (start - here[first] if ends[first] < 0 else 0),
+                starts[last] + end - here[last] if ends[last] < 0 else ends[last])
 
 
 def findings(text: str) -> Iterator[tuple[str, int, int]]:
@@ -61,23 +89,30 @@ def findings(text: str) -> Iterator[tuple[str, int, int]]:
 
 def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     """The layer with all matches decoded in place."""
-    parts, edges, at = [], [], 0
+    parts, runs, at, length = [], (array("q"), array("q"), array("q")), 0, 0
+
+    def add(text: str, start: int, end: int) -> None:
+        nonlocal length
+        if text:
+            parts.append(text)
+            for column, value in zip(runs, (length, start, end)):
+                column.append(value)
+            length += len(text)
+
     for match in pattern.finditer(layer.text):
         plain = decode(match)
-        if plain is None:
-            continue
-        parts += [layer.text[at:match.start()], plain]
-        edges += [layer.span(i, i + 1) for i in range(at, match.start())]
-        edges += [layer.span(*match.span())] * len(plain)
-        at = match.end()
-    if not parts:
+        if plain is not None:
+            add(layer.text[at:match.start()], at, -1)
+            add(plain, *match.span())
+            at = match.end()
+    if not at:
         return None
-    edges += [layer.span(i, i + 1) for i in range(at, len(layer.text))]
-    return Layer("".join(parts) + layer.text[at:], edges)
+    add(layer.text[at:], at, -1)
+    return Layer("".join(parts), layer, runs)
 
 
 def _percent(match: re.Match) -> str | None:
-    return _text(binascii.unhexlify(match[0].replace("%", "")))
+    return _plain_text(binascii.unhexlify(match[0].replace("%", "")))
 
 
 def _escape(match: re.Match) -> str | None:
@@ -85,29 +120,78 @@ def _escape(match: re.Match) -> str | None:
     return chr(code) if code < 0xD800 or 0xDFFF < code < 0x110000 else None
 
 
-def _text(data: bytes) -> str | None:
-    """``data`` as text, unpacked first where it is compressed; None where it is not UTF-8."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            data = zlib.decompressobj(47).decompress(data, MOST_BYTES)  # 47: zlib or gzip header
-        except zlib.error:
-            pass
+def _plain_text(data: bytes) -> str | None:
+    """``data`` as UTF-8 or, without control characters, as Latin-1."""
     try:
         return data.decode() or None
     except UnicodeDecodeError:
-        return None
+        text = data.decode("latin-1")
+        return None if _CONTROLS.search(text) else text
+
+
+def _texts(data: bytes) -> Iterator[str]:
+    """The text in ``data``, or in pieces what it unfolds to."""
+    for magic, start in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
+                         (b"BZh", bz2.BZ2Decompressor)):
+        if data.startswith(magic):
+            found = False
+            for text in _unfolded(data, magic, start):
+                found = True
+                yield text
+            if found:
+                return
+    if (text := _plain_text(data)) is not None:
+        yield text
+    else:  # raw deflate has no mark; other data rarely unfolds to a text without control characters
+        text = next(_unfolded(data, None, lambda: zlib.decompressobj(-15)), "")
+        if text and not _CONTROLS.search(text) and "\ufffd" not in text[:-1]:
+            yield from _unfolded(data, None, lambda: zlib.decompressobj(-15))
+
+
+def _unfolded(data: bytes, magic: bytes | None, start) -> Iterator[str]:
+    """What compressed data unfolds to, in overlapping pieces."""
+    decoder, text, fresh = codecs.getincrementaldecoder("utf-8")("replace"), "", 0
+    for plain in _members(data, magic, start):
+        text += decoder.decode(plain)
+        fresh += len(plain)
+        if fresh >= PIECE_BYTES:
+            yield text
+            text, fresh = text[-OVERLAP:], 0
+    if fresh:
+        yield text
+
+
+def _members(data: bytes, magic: bytes | None, start) -> Iterator[bytes]:
+    """Unfold one member after another; broken data as far as it goes."""
+    while data:
+        member = start()
+        while not member.eof:
+            try:
+                plain = member.decompress(data, PIECE_BYTES)
+            except (zlib.error, OSError):
+                return
+            data = getattr(member, "unconsumed_tail", b"")
+            if not plain:
+                break
+            yield plain
+        data = member.unused_data if member.eof else b""
+        if magic is None or not data.startswith(magic):
+            return
 
 
 def _unwrapped(layer: Layer) -> Iterator[Layer]:
+    if "%" in layer.text:
+        for match in _PACKED_URL.finditer(layer.text):
+            for text in _texts(urllib.parse.unquote_to_bytes(match[0])):
+                yield Layer(text, layer, whole=match.span())
     for pattern, decode in ((_PERCENT, _percent), (_ESCAPE, _escape)):
         if (plain := _replaced(layer, pattern, decode)) is not None:
             yield plain
     for body, start, end in _base64_bodies(layer.text):
         body = body.rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 != 1:
-            plain = _text(base64.b64decode(body + "=" * (-len(body) % 4)))
-            if plain is not None:
-                yield Layer(plain, layer.span(start, end))
+            for text in _texts(base64.b64decode(body + "=" * (-len(body) % 4))):
+                yield Layer(text, layer, whole=(start, end))
 
 
 def _base64_bodies(text: str) -> Iterator[tuple[str, int, int]]:
@@ -139,16 +223,20 @@ def _base64_bodies(text: str) -> Iterator[tuple[str, int, int]]:
 def scan(text: str) -> list[tuple[str, int, int, bool]]:
     """All secrets: kind, start, end and whether it was encoded; by start, then kind, then end."""
     found: dict[tuple[str, int, int], bool] = {}
-    work, seen = [Layer(text)], set()
+    work, seen = [iter([Layer(text)])], set()
     while work:
-        layer = work.pop()
-        key = (layer.text, layer.span(0, len(layer.text)) if layer.text else None)
+        layer = next(work[-1], None)  # layers are unwrapped one at a time, so that few are held
+        if layer is None:
+            work.pop()
+            continue
+        key = (hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(),
+               layer.span(0, len(layer.text)))
         if key in seen:  # reached over another order of decoding
             continue
         seen.add(key)
         for kind, start, end in findings(layer.text):
-            found.setdefault((kind, *layer.span(start, end)), layer.edges is not None)
-        work.extend(_unwrapped(layer))
+            found.setdefault((kind, *layer.span(start, end)), layer.above is not None)
+        work.append(_unwrapped(layer))
     return [(*key, found[key]) for key in sorted(found, key=lambda k: (k[1], KINDS.index(k[0]), k[2]))]
 
 

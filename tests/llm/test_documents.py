@@ -1,10 +1,15 @@
 """Text operators against brute force, exact round trips and held-out labels, on small rows with odd cases."""
 
 import base64
+import bz2
+import gzip
 import hashlib
 import os
 import random
 import re
+import time
+import tracemalloc
+import urllib.parse
 import zlib
 
 import duckdb
@@ -187,8 +192,6 @@ def test_token_files(documents, plain, nothing, scratch):
 
 def test_secrets_under_encodings(spark, nothing):
     # Made-up credentials, plain and wrapped.
-    import gzip
-    import urllib.parse
     secret = 'api_key: "A1b2C3d4E5"'
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()
     texts = [secret, "see " + packed, urllib.parse.quote(packed, safe=""), "".join(f"&#{ord(c)};" for c in secret),
@@ -216,6 +219,56 @@ def test_secrets_in_wrapped_base64(line_break):
                 assert ("assign", 0, len(text), True) in secret_scan.scan(text + after)
 
 
+def test_secrets_in_every_kind_of_layer():
+    # Made-up credential.
+    secret = 'api_key: "A1b2C3d4E5"'
+    data, filler = secret.encode(), b"nothing here\n" * 90
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"second member": gzip.compress(filler) + gzip.compress(data), "bzip2": bz2.compress(filler + data),
+              "raw deflate": raw.compress(filler + data) + raw.flush(), "latin-1": "caf\xe9 ".encode("latin-1") + data,
+              "cut off": zlib.compress(data + filler)[:-6]}
+    for name, layer in packed.items():
+        text = base64.b64encode(layer).decode()
+        assert secret_scan.scan(text) == [("assign", 0, len(text), True)], name
+    for layer in (gzip.compress(filler + data), zlib.compress(data), bz2.compress(data)):
+        text = urllib.parse.quote(layer, safe="")
+        assert ("assign", 0, len(text), True) in secret_scan.scan(text)
+
+
+def test_secrets_behind_much_compressed_text(monkeypatch):
+    monkeypatch.setattr(secret_scan, "PIECE_BYTES", 5000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 500)
+    for gap in range(4900, 5030, 7):  # made-up credentials across the edges of the pieces
+        data = (b"." * gap + b'api_key: "A1b2C3d4E5"') * 5 + b"." * 7000
+        text = base64.b64encode(gzip.compress(data)).decode()
+        assert ("assign", 0, len(text), True) in secret_scan.scan(text)
+
+
+def test_long_text_with_an_escape_takes_little_memory():
+    text = "some words " * 1_900_000 + "&#97;pi_key: A1b2C3d4E5"  # made-up credential
+    tracemalloc.start()
+    found = secret_scan.scan(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("assign", 20_900_000, len(text), True)] and peak < 400e6
+
+
+def test_open_secrets_equal_the_plain_patterns(spark, scratch):
+    # Random made-up texts from the parts of credentials.
+    rng = random.Random(7)
+    parts = ["password", "Secret", "api_key", "apikey", "token", '"', "'", " ", "=", ":", "AKIA", "ABCDEFGH", "0123456789ab",
+             "deadbeef", "x", "\n", "\xe9", "-", "/"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3000)] + [None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    patterns = ((0, "assign", 6, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
+                (1, "access", 20, "()(AKIA[A-Z0-9]+)"), (2, "hex", 24, "()([0-9a-f]+)"))
+    for row in jobs.document_secrets(spark, scratch).collect():
+        spans = sorted((m.start(), order, f"{kind}:{m.start()}:{m.end()}") for order, kind, least, pattern in patterns
+                       for m in re.finditer(pattern, texts[row.doc_id] or "") if len(m[2]) >= least)
+        assert row.base_sha256 == hashlib.sha256(",".join(s for *_, s in spans).encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(o == order for _, o, _ in spans) for order in range(3)]
+
+
 @pytest.mark.parametrize("code", [0xA0, 0x3000, 0xFEFF, 0x200D, 0x0C, 0x00])
 def test_secrets_beside_characters_that_do_not_print(code):
     # Made-up credential.
@@ -255,6 +308,16 @@ def test_card_keeps_its_pseudonym_beside_other_numbers(card, before, after):
     assert pseudonyms.replace_values(new, key, reverse=True)[0] == before + card + after
 
 
+def test_long_texts_take_linear_time():
+    # Made-up tables of numbers and runs of letters, one megabyte each.
+    rng = random.Random(5)
+    numbers = " ".join(str(rng.randrange(10 ** rng.randint(1, 6))) for _ in range(230_000))
+    for text in (numbers, "a" * 1_000_000 + " @", "1.2." * 250_000, "x@" * 500_000):
+        start = time.process_time()
+        new = pseudonyms.replace_values(text, b"test key")[0]
+        assert len(new) == len(text) and time.process_time() - start < 60
+
+
 def test_quality_on_held_out_labels(spark, data_root, nothing):
     folder = os.path.join(data_root, "sf0.1")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
