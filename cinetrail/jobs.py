@@ -293,9 +293,10 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict load into a fresh folder; returns the counts whether or not it wrote."""
+    """Strict load that replaces the one before once complete; returns the counts whether or not it wrote."""
     try:
-        return load.load_dataset(spark, folder, scratch_path(spark, "typed"))
+        with new_release(spark, stored_path(spark, "typed", folder)) as out:
+            return load.load_dataset(spark, folder, out)
     except load.LoadRejected as rejected:
         return rejected.counts
 

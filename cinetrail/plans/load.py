@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetrail.functions.columns import epoch_to_utc, rating_decimal
-from cinetrail.operators.cleaning import clean_columns
 from cinetrail.operators.integrity import KEYS, REFERENCES, domain_rules, required_columns
 from cinetrail.operators.joins import fits_broadcast
 from cinetrail.operators.row_ids import assign_row_ids, ratings_order
 from cinetrail.schemas import TABLE_ORDER
 from cinetrail.session import stage_table
 from cinetrail.sources.tables import read_all, read_all_csv
+from cinetrail.sources.text_files import clean_text_in_place
 
 REASONS = "reasons"
 
@@ -144,11 +144,13 @@ def import_csv_delivery(spark: SparkSession, csv_folder: str, out_folder: str, s
                         encoding: str = "UTF-8") -> DataFrame:
     """``quarantine_load`` of a delivery of nine headered files ``<table>.csv``.
 
-    Movies lose a '.0' that ends a number, so that the year '1995.0' is valid.
-    The delivered files stay as they are. A missing file is an error.
+    The movies file first loses every '.0' that ends a number, so that the year '1995.0'
+    is valid; it is cleaned where it lies. The other files stay as they are. A
+    missing file is an error, and then nothing is changed.
     """
-    raw = read_all_csv(spark, csv_folder, sep, encoding)
-    return quarantine_load(raw | {"movies": clean_columns(raw["movies"])}, out_folder)
+    read_all_csv(spark, csv_folder, sep, encoding)
+    clean_text_in_place(spark, f"{csv_folder.rstrip('/')}/movies.csv", encoding=encoding)
+    return quarantine_load(read_all_csv(spark, csv_folder, sep, encoding), out_folder)
 
 
 def quarantine_load(raw: dict[str, DataFrame], out_folder: str) -> DataFrame:

@@ -22,3 +22,9 @@ def test_spellings_of_a_tag_share_a_row(spark):
             (1, 5, None, 0), (1, 6, "Stra\xdfe", 0)]
     got = vocabulary.user_tag_vocabulary(spark.createDataFrame(rows, RAW_SCHEMAS["user_tags"])).collect()
     assert {tuple(r) for r in got} == {(5, "cafe noir", 3, 2), (6, "strasse", 1, 1)}
+
+
+def test_only_unicode_white_space_is_folded(spark):
+    rows = [(1, 5, f"a{chr(code)}b", 0) for code in (0x20, 0x85, 0xA0, 0x2003, 0x3000, 0x1C, 0x1F)]
+    got = vocabulary.user_tag_vocabulary(spark.createDataFrame(rows, RAW_SCHEMAS["user_tags"])).collect()
+    assert {(r.tag, r.n_rows) for r in got} == {("a b", 5), ("a\x1cb", 1), ("a\x1fb", 1)}

@@ -1,3 +1,4 @@
+import os
 import re
 
 import pytest
@@ -7,7 +8,7 @@ from cinetrail.functions.columns import release_year_int, strip_zero_fraction, s
 from cinetrail.operators.ranking import normalize_catalog
 from cinetrail.operators.row_ids import assign_row_ids, ratings_order
 from cinetrail.schemas import RAW_SCHEMAS
-from cinetrail.sources import csv_io, snapshot, text_files
+from cinetrail.sources import csv_io, files, snapshot, text_files
 
 CASES = ["1995.0", "4.05", "10.00", "1.0.0", "a.0", "Web 2.0 Story", "x١.0", None, ""]
 
@@ -100,3 +101,27 @@ def test_clean_columns_limits_to_chosen_columns(spark):
     assert clean_columns(df, ["release_year"]).first() == (1, "Web 2.0", "1995")
     assert clean_columns(df).first() == (1, "Web 2", "1995")
     assert clean_columns(df, naive=True).first() == (1, "Web 2", "1995")
+
+
+@pytest.mark.parametrize("encoding", ["latin-1", "utf-8"])
+def test_file_is_cleaned_in_place_in_its_own_charset(spark, scratch, encoding):
+    path = f"{scratch}/movies.csv"
+    text = 'id,title,year\r\n1,"caf\xe9 2.0",1995.0\r\n\r\n2,4.05,\n'
+    with open(path, "w", encoding=encoding, newline="") as out:
+        out.write(text)
+    text_files.clean_text_in_place(spark, path, encoding=encoding)
+    with open(path, encoding=encoding, newline="") as cleaned:
+        assert cleaned.read() == text.replace("2.0", "2").replace("1995.0", "1995")
+    assert [name for name in os.listdir(scratch) if not name.endswith(".crc")] == ["movies.csv"]
+
+
+def test_interrupted_cleaning_leaves_the_old_file(spark, scratch):
+    path = f"{scratch}/movies.csv"
+    with open(path, "w") as out:
+        out.write("1995.0\n")
+    with pytest.raises(RuntimeError), files.replaced_file(spark, path) as staging:
+        spark.range(1).selectExpr("'half'").coalesce(1).write.text(staging)
+        raise RuntimeError("stopped on purpose")
+    assert open(path).read() == "1995.0\n" and os.listdir(scratch) == ["movies.csv"]
+    with pytest.raises(FileNotFoundError):
+        text_files.clean_text_in_place(spark, f"{scratch}/none.csv")
