@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinetrail.operators.history import (USER_KEYS, _UK, _UN, as_utc_timestamp, expand_positions,
                                          positioned_keys, rating_events, user_from_keys, weighted_pairs)
 from cinetrail.operators.joins import DEFAULT_TASK_ROWS, balanced_join
-from cinetrail.operators.ranking import top_k_per_user
+from cinetrail.operators.ranking import significant, top_k_per_user
 
 
 def interaction_sequence(ratings: DataFrame, chunk_days: int = 1) -> DataFrame:
@@ -178,7 +178,7 @@ def rank_successors(probabilities: DataFrame) -> DataFrame:
 
 
 def pruned_sequence_top_k(seeds: DataFrame, ranked_model: DataFrame, events: DataFrame, k: int = 10,
-                          block: int = 256) -> DataFrame:
+                          block: int = 256, tie_digits: int | None = None) -> DataFrame:
     """Top-k unseen movies per user from a bounded candidate set, with a proof flag.
 
     A user who has seen ``n`` distinct movies needs at most ``m = k + n``
@@ -189,6 +189,7 @@ def pruned_sequence_top_k(seeds: DataFrame, ranked_model: DataFrame, events: Dat
     that bound has an exact list (``exact`` is true); other users need the
     full computation. Work per user grows with the user's own history, not
     with the size of the catalog. Rows of the null user are not handled here.
+    With ``tie_digits``, scores equal to that many digits rank as ties.
 
     Returns ``user_id, candidate_movie_id, score, rank, exact``.
     ``ranked_model`` comes from ``rank_successors``.
@@ -215,10 +216,14 @@ def pruned_sequence_top_k(seeds: DataFrame, ranked_model: DataFrame, events: Dat
                    "left")
              .select("user_id", "candidate_movie_id", F.coalesce(F.col("_p"), F.lit(0.0)).alias("p")))
     scores = terms.groupBy("user_id", "candidate_movie_id").agg(F.sum("p").alias("score"))
-    ranked = top_k_per_user(scores, k)
+    if tie_digits is None:
+        ranked, margin = top_k_per_user(scores, k), 1.0
+    else:
+        tied = scores.withColumn("_tie", significant("score", tie_digits))
+        ranked, margin = top_k_per_user(tied, k, score="_tie").drop("_tie"), 1 + 10.0 ** (2 - tie_digits)
     bound = (seeds_m.join(model, (F.col("i") == F.col("_i")) & (F.col("_pos") == F.col("m") + 1), "left")
              .groupBy("user_id").agg(F.sum(F.coalesce(F.col("_p"), F.lit(0.0))).alias("bound")))
     kth = ranked.filter(F.col("rank") == k).select("user_id", F.col("score").alias("kth"))
-    exact = (F.col("bound") == 0) | (F.col("kth").isNotNull() & (F.col("kth") > F.col("bound")))
+    exact = (F.col("bound") == 0) | (F.col("kth").isNotNull() & (F.col("kth") > F.col("bound") * margin))
     proof = bound.join(kth, "user_id", "left").select("user_id", F.coalesce(exact, F.lit(False)).alias("exact"))
     return ranked.join(proof, "user_id")
