@@ -23,6 +23,7 @@ from cinetrail.session import stage_table
 
 SEGMENTS = 64           # parts in which the filter is built
 BITS_PER_BLOCK = 16
+PLACES = 8              # bits set for each block; about one unknown block in 1,700 passes
 MOST_FILTER_BITS = 1 << 31
 SLICE_BYTES = 8 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -57,10 +58,10 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return (runs ^ (runs >> np.uint64(32))) * np.uint64(BASE)
 
 
-def _filter_places(hashes: np.ndarray, segment_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two bit places of each hash within its segment of the filter."""
-    mask = np.uint64(segment_bits - 1)
-    return hashes & mask, (hashes >> np.uint64(29)) & mask
+def _filter_place(hashes: np.ndarray, number: int, segment_bits: int) -> np.ndarray:
+    """One of the bit places of each hash within its segment of the filter."""
+    step = (hashes >> np.uint64(27)) | np.uint64(1)
+    return (hashes + np.uint64(number) * step) & np.uint64(segment_bits - 1)
 
 
 def _segment(hashes: np.ndarray) -> np.ndarray:
@@ -69,10 +70,14 @@ def _segment(hashes: np.ndarray) -> np.ndarray:
 
 def _contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the filter (segments x bytes) holds each hash; it never misses one."""
-    segment = _segment(hashes)
-    found = np.ones(len(hashes), bool)
-    for place in _filter_places(hashes, bits.shape[1] * 8):
-        found &= (bits[segment, place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    left = np.arange(len(hashes))
+    for number in range(PLACES):  # most hashes go after one or two places
+        rest = hashes[left]
+        place = _filter_place(rest, number, bits.shape[1] * 8)
+        held = (bits[_segment(rest), place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
+        left = left[held == 1]
+    found = np.zeros(len(hashes), bool)
+    found[left] = True
     return found
 
 
@@ -101,8 +106,8 @@ def block_filter(rows: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
         filled = []
         for kept in (values, values[times > 1]):
             bits = np.zeros(segment_bits, np.uint8)
-            for place in _filter_places(kept, segment_bits):
-                bits[place] = 1
+            for number in range(PLACES):
+                bits[_filter_place(kept, number, segment_bits)] = 1
             filled.append(np.packbits(bits, bitorder="little").tobytes())
         return pa.table({"segment": table.column("segment")[:1], "any": [filled[0]], "twice": [filled[1]]})
 

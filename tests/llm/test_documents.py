@@ -329,3 +329,14 @@ def test_quality_on_held_out_labels(spark, data_root, nothing):
     assert model.predict([b"", b"text"]).tolist() == [0.5, 0.5]
     no_labels = spark.createDataFrame([], "doc_id long, quality int")
     assert quality.scored_documents(nothing, no_labels).count() == 0
+
+
+def test_few_runs_are_looked_up_where_nothing_repeats(spark):
+    # Random made-up words, so that no passage repeats.
+    rng = random.Random(11)
+    texts = [" ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(500)) for _ in range(600)]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, text binary")
+    known, twice = substring_dedup.block_filter(rows, 50)
+    marked = [len(substring_dedup._marked_runs(substring_dedup.word_hashes(t.encode().split()), 50, known, twice))
+              for t in texts]
+    assert sum(marked) < 0.03 * 451 * len(texts)
