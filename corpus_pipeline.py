@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept, written as Parquet in between, so a
-stage that fails is repeated alone. All but the last return documents as they are.
+stage that fails is repeated alone. All but the last return documents as they are,
+with all their columns. Null texts count as empty, stages decide row by row where ids
+repeat or are missing, and an empty table passes through as one.
 """
 
 from __future__ import annotations
@@ -22,25 +24,25 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    rows = _numbered(docs)
-    copies = exact_dedup.exact_copies(rows, id_col="_row").filter(~F.col("kept"))
-    return _without(rows, copies.select("doc_id._number"))
+    """One document of each group of equal texts; null and empty texts are one group."""
+    rows = NumberedRows(docs)
+    copies = exact_dedup.exact_copies(rows.table, id_col="row", text_col="doc.text").filter(~F.col("kept"))
+    return rows.without(copies.select("doc_id.number"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    rows = _numbered(docs)
-    groups = simhash_dedup.near_duplicates(rows, id_col="_row")
-    return _without(rows, groups.filter(F.col("doc_id._number") != F.col("component_id._number"))
-                    .select("doc_id._number"))
+    rows = NumberedRows(docs)
+    groups = simhash_dedup.near_duplicates(rows.table, id_col="row", text_col="doc.text")
+    return rows.without(groups.filter(F.col("doc_id.number") != F.col("component_id.number")).select("doc_id.number"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a benchmark item."""
-    rows = _numbered(docs)
-    found = decontaminate.benchmark_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col="_row._number")
-    return _without(rows, found.select(F.col("doc_id").alias("_number")).distinct())
+    """Documents without a benchmark item; null and empty texts stay."""
+    rows = NumberedRows(docs)
+    found = decontaminate.benchmark_passages(rows.table, read_table(spark, sf_dir, "benchmark"), id_col="row.number",
+                                             text_col="doc.text")
+    return rows.without(found.select(F.col("doc_id").alias("number")).distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,19 +50,21 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.packed_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a ``_row`` that is unique even where ids repeat or are null.
+class NumberedRows:
+    """Documents under a ``row`` that is unique even where ids repeat or are null.
 
-    It sorts like the id, null ids last. Stored, so that the numbers stay fixed.
+    It sorts like the id, null ids last. The document lies in a column of its own, so
+    its columns can have any names. Stored, so that the numbers stay fixed.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("_no_id"), F.col("doc_id").alias("_id"),
-                   F.monotonically_increasing_id().alias("_number"))
-    return stage_table(docs.withColumn("_row", row), "numbered-documents")
 
+    def __init__(self, docs: DataFrame):
+        row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+                       F.monotonically_increasing_id().alias("number"))
+        self.table = stage_table(docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")), "numbered-documents")
 
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered documents but those whose ``_number`` is in ``dropped``."""
-    return rows.join(dropped, F.col("_row._number") == F.col("_number"), "left_anti").drop("_row")
+    def without(self, dropped: DataFrame) -> DataFrame:
+        """The documents but those whose ``number`` is in ``dropped``."""
+        return self.table.join(dropped, F.col("row.number") == F.col("number"), "left_anti").select("doc.*")
 
 
 STAGES = [
