@@ -40,7 +40,7 @@ def test_stages_decide_by_row_where_ids_repeat_or_are_missing(spark, scratch):
     # Made-up texts; "leak" stands in the benchmark.
     one, two, leak = (" ".join(f"{name}{i}" for i in range(40)) for name in ("stone", "river", "cloud"))
     rows = [(1, one), (1, one), (2, two), (2, leak), (None, two), (None, two), (None, leak), (3, "alone")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, 5, 6, 7) for r in rows], "doc_id long, text string, number int, row int, _row int")
     spark.createDataFrame([(7, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
 
     def left(stage, table=docs):
@@ -51,3 +51,5 @@ def test_stages_decide_by_row_where_ids_repeat_or_are_missing(spark, scratch):
     assert left(corpus_pipeline.drop_near_copies) == distinct
     assert left(corpus_pipeline.drop_near_copies, docs.filter("doc_id is null")) == [(None, leak), (None, two)]
     assert left(corpus_pipeline.drop_contaminated) == sorted((r for r in rows if r[1] != leak), key=str)
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, docs.limit(0), scratch).count() == 0
