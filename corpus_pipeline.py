@@ -60,7 +60,8 @@ class NumberedRows:
     def __init__(self, docs: DataFrame):
         row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
                        F.monotonically_increasing_id().alias("number"))
-        self.table = stage_table(docs.select(row.alias("row"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")), "numbered-documents")
+        doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+        self.table = stage_table(docs.select(row.alias("row"), doc.alias("doc")), "numbered-documents")
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The documents but those whose ``number`` is in ``dropped``."""
