@@ -167,18 +167,24 @@ def quarantine_load(raw: dict[str, DataFrame], out_folder: str) -> DataFrame:
         distinct = df.withColumn("_copies", F.lit(1)) if name == "ratings" else df.groupBy(*df.columns).agg(copies)
         # Each table is read and judged once; all that follows reads the stored verdicts.
         checked = stage_table(checked_table(name, distinct, kept, by_stage=True), f"checked-{name}")
-        good = F.size(REASONS) == 0
-        kept[name] = checked.filter(good).select(*df.columns)
-        typed_table(name, kept[name]).write.mode("overwrite").parquet(f"{out_folder}/tables/{name}")
-        (checked.filter(~good).select(F.lit(name).alias("table_name"), *df.columns, REASONS)
-         .write.mode("overwrite").parquet(f"{out_folder}/quarantine/{name}"))
+        kept[name] = write_judged(name, checked, df.columns, out_folder)
         n_rows, n_distinct, n_kept = checked.agg(F.coalesce(F.sum("_copies"), F.lit(0)), F.count(F.lit(1)),
-                                                 F.count_if(good)).first()
+                                                 F.count_if(F.size(REASONS) == 0)).first()
         stats.append((name, n_rows, n_rows - n_distinct, n_distinct - n_kept, n_kept))
     return checked.sparkSession.createDataFrame(
         stats, "table_name string, n_rows bigint, n_repeats bigint, n_quarantined bigint, n_kept bigint")
 
 
+def write_judged(name: str, checked: DataFrame, columns: list[str], out_folder: str) -> DataFrame:
+    """Write rows without ``reasons`` as a typed table and the others to the quarantine; return the former, raw."""
+    good = F.size(REASONS) == 0
+    kept = checked.filter(good).select(*columns)
+    typed_table(name, kept).write.mode("overwrite").parquet(f"{out_folder}/tables/{name}")
+    (checked.filter(~good).select(F.lit(name).alias("table_name"), *columns, REASONS)
+     .write.mode("overwrite").parquet(f"{out_folder}/quarantine/{name}"))
+    return kept
+
+
 def read_typed(spark: SparkSession, out_folder: str) -> dict[str, DataFrame]:
     """The typed tables written by a quarantine load."""
     return {name: spark.read.parquet(f"{out_folder}/tables/{name}") for name in TABLE_ORDER}
