@@ -24,7 +24,7 @@ from cinetrail.llm.encode import ID_BYTES, text_encoder
 from cinetrail.session import stage_table
 
 SLICE_BYTES = 4 << 20  # text encoded at once
-RANK_PARTS = 64        # tasks over which the pieces of one length are ranked
+RANK_ROWS = 50_000     # pieces of one length that are ranked in one group
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2,
@@ -116,17 +116,20 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     table gives an empty result.
     """
     spark = pieces.sparkSession
+    lengths = stage_table(pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")), "piece-lengths")
+    counts = {r.length: r.n for r in lengths.collect()}  # capacity rows at most
     # A length may be that of a third of all pieces, so its ranks are counted in parts.
-    parted = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)))
-    sizes = parted.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n"))  # capacity x parts rows at most
+    parts = lengths.select("length", F.ceil(F.col("n") / RANK_ROWS).alias("_parts"))
+    parted = (pieces.join(F.broadcast(parts), "length")
+              .withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("_parts"))).drop("_parts"))
+    sizes = parted.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("_part")) - F.col("n")
-    sizes = stage_table(sizes.withColumn("_before", before), "piece-lengths")
-    counts = {r.length: r.n for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    sizes = stage_table(sizes.select("length", "_part", before.alias("_before")), "piece-parts")
     runs = spark.createDataFrame(best_fit_runs(counts, capacity),
                                  "length long, _rank long, _size long, _sequence long, offset long")
     rank = (F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece")) - 1
             + F.col("_before"))
-    ranked = parted.join(F.broadcast(sizes.drop("n")), ["length", "_part"]).withColumn("_at", rank)
+    ranked = parted.join(sizes, ["length", "_part"]).withColumn("_at", rank)
     inside = (F.col("_at") >= F.col("_rank")) & (F.col("_at") < F.col("_rank") + F.col("_size"))
     return (ranked.join(F.broadcast(runs.withColumnRenamed("length", "_length")),
                         (F.col("length") == F.col("_length")) & inside)

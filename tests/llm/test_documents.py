@@ -340,3 +340,13 @@ def test_few_runs_are_looked_up_where_nothing_repeats(spark):
     marked = [len(substring_dedup._marked_runs(substring_dedup.word_hashes(t.encode().split()), 50, known, twice))
               for t in texts]
     assert sum(marked) < 0.03 * 451 * len(texts)
+
+
+def test_lengths_ranked_in_parts_get_a_place_each(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANK_ROWS", 7)
+    pieces = spark.createDataFrame([(n, 0, 10 if n % 3 else 4) for n in range(90)], "doc_id long, piece int, length long")
+    rows = packing.pack(pieces, 24).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(90))
+    taken = [(r.sequence_id, at) for r in rows for at in range(r.offset, r.offset + r.length)]
+    assert len(set(taken)) == len(taken) and max(at for _, at in taken) < 24
+    assert len({r.sequence_id for r in rows}) == 30
