@@ -32,3 +32,22 @@ def test_slices_give_the_same_lists_from_fewer_rows(spark, monkeypatch):
     assert sliced == whole and len(whole) == 250
     assert few_rows < all_rows / 2, (few_rows, all_rows)
     assert lists(slice_movies=40, broadcast_rows=0)[0] == whole
+
+
+def test_blocks_give_the_same_lists_as_joins(spark):
+    rng = random.Random(13)
+    # Movies in pairs with the same tags tie; a tag that comes twice for a movie counts twice.
+    scores = [(m + twin, t, round(rng.uniform(0.81, 1), 5)) for m in range(0, 120, 2) for twin in (0, 0)
+              for t in rng.sample(range(30), rng.choice([1, 2, 9]))]
+    scores += [(m + 1, t, r) for m, t, r in scores]
+    ratings = [(u, rng.randrange(130), rng.choice([3.0, 5.0]), t) for u in range(1, 30) for t in range(rng.choice([1, 40]))]
+    tables = (spark.createDataFrame(ratings, RAW_SCHEMAS["ratings"]),
+              spark.createDataFrame(scores, RAW_SCHEMAS["genome_scores"]))
+
+    def lists(**how):
+        return sorted(map(tuple, recommend.ranked_tag_recommendations(*tables, **how).select(
+            "user_id", "rank", "candidate_movie_id", "score").collect()))
+
+    joined = lists()
+    assert len(joined) > 100
+    assert lists(join_rows=0) == joined == lists(join_rows=0, slice_movies=25)
