@@ -79,3 +79,15 @@ def test_user_cap_is_inclusive_and_liftable(spark):
     assert capped.filter(F.col("user_id") == 1001).count() == 0
     assert lifted.filter(F.col("user_id") == 1001).count() >= 0
     assert lifted.count() >= capped.count()
+
+
+def test_genres_are_counted_without_a_count_for_each_movie(spark):
+    t = fixtures.tables(spark)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        counts = genres.user_genre_counts(rating_events(t["ratings"]), t["movie_genres"], t["genres"])
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
