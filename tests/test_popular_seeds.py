@@ -28,6 +28,15 @@ def test_scores_do_not_depend_on_the_shares(spark):
     assert len(whole) > 20_000 and shared == {key: score.expected for key, score in whole.items()}
 
 
+def test_scored_rows_are_summed_where_they_arise(spark):
+    ratings = spark.createDataFrame(dominated(random.Random(2)), RAW_SCHEMAS["ratings"])
+    seeds, model = stage_table(recent_seeds(ratings), "seeds"), stage_table(transition_model(ratings), "model")
+    sent, dealt = (sequence_scores(seeds, model, task_rows=1000, **how) for how in ({}, {"broadcast_rows": 0}))
+    expected = {(r.user_id, r.candidate_movie_id): pytest.approx(r.score) for r in dealt.collect()}
+    assert {(r.user_id, r.candidate_movie_id): r.score for r in sent.collect()} == expected
+    assert "hashpartitioning(user_id" not in sent._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_task_joins_all_users_of_a_popular_seed(spark):
     seeds = spark.range(4000).select(F.col("id").alias("user_id"), F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1).alias("i"))
     model = spark.range(100).select(F.lit(1).cast("long").alias("i"), F.col("id").alias("j"), F.lit(0.01).alias("p_ij"))
