@@ -114,3 +114,16 @@ def test_late_rows_against_arrival_order(spark, scratch):
     got = [(r.arrival, r.timestamp, r.late_seconds)
            for r in late_ratings(spark.read.parquet(path), block=2).orderBy("arrival").collect()]
     assert got == [(3, 200, 100), (5, 50, 350)]
+
+
+@pytest.mark.parametrize("measure", [graph.item_graph_components])
+def test_transitions_are_worked_out_once(spark, measure):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            worked_out.add(len(batch))
+            yield batch
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 2), (3, 1, 1), (5, 5, 1)], "i long, j long, co_cnt long")
+    assert measure(edges.mapInPandas(counted, edges.schema)).count() == 4
+    assert worked_out.value == 4
