@@ -116,7 +116,7 @@ def test_late_rows_against_arrival_order(spark, scratch):
     assert got == [(3, 200, 100), (5, 50, 350)]
 
 
-@pytest.mark.parametrize("measure", [graph.item_graph_components])
+@pytest.mark.parametrize("measure", [graph.transition_pagerank, graph.item_graph_components])
 def test_transitions_are_worked_out_once(spark, measure):
     worked_out = spark.sparkContext.accumulator(0)
 
